@@ -39,6 +39,21 @@ def publish(messages: DataFrame, topic: str, order: str) -> None:
     messages.repartitionByRange(F.col(order)).sortWithinPartitions(order).write.mode("append").parquet(topic)
 
 
+def publish_segments(messages: DataFrame, topic: str, segments: int, order: str = "msg_offset") -> None:
+    """Append ``messages`` to a file topic as ``segments`` consecutive ranges of ``order``, oldest first.
+
+    Each range is a separate append, so segment files are created in
+    offset order and a stream reading the topic takes them in that order.
+    """
+    lo, hi = messages.agg(F.min(order), F.max(order)).first()
+    if lo is None:
+        return
+    step = (hi - lo) // segments + 1
+    for start in range(lo, hi + 1, step):
+        part = messages.where((F.col(order) >= start) & (F.col(order) < start + step))
+        publish(part, topic, order)
+
+
 def kafka_sink_options(servers: str, topic: str) -> dict[str, str]:
     """Options for ``df.write.format("kafka")`` publishing keyless messages to ``topic``."""
     return {"kafka.bootstrap.servers": servers, "topic": topic}
