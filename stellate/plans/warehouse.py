@@ -174,3 +174,17 @@ def _star_counts_sql() -> str:
 
 
 STAR_BUILD_BATCH_SQL = _star_counts_sql()
+
+_STAGING_MART_SQL = {
+    "mart_product": MART_PRODUCT_STAGING_SQL,
+    "mart_customer": MART_CUSTOMER_STAGING_SQL,
+    "mart_time": MONTHLY_REVENUE_STAGING_SQL,
+    "mart_store": MART_STORE_STAGING_SQL,
+    "mart_supplier": MART_SUPPLIER_STAGING_SQL,
+    "mart_quality": MART_QUALITY_STAGING_SQL,
+}
+
+# Row counts of the star built from staging and of the six marts computed on it.
+STAR_AND_MARTS_BATCH_SQL = STAR_BUILD_BATCH_SQL + "".join(
+    f"\nUNION ALL\nSELECT '{name}', CAST(count(*) AS BIGINT) FROM ({sql}) m" for name, sql in _STAGING_MART_SQL.items()
+)
