@@ -1,0 +1 @@
+"""stellate: a star-schema warehouse built from wide sales records with Spark."""
