@@ -26,6 +26,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -86,6 +87,7 @@ MESSAGE_REJECTS = "message_rejects"
 UNIQUE_REJECTS = "unique_rejects"
 DECODED = "messages"
 _LEDGER = "_serials"
+_ALL_ROWS = "*"
 
 
 class UniqueEmailError(RuntimeError):
@@ -129,16 +131,16 @@ class FanoutSink:
     def _earlier(self, spark: SparkSession, table: str, batch_id: int) -> DataFrame | None:
         try:
             stored = spark.read.parquet(self.path(table))
-        except Exception:
+        except AnalysisException:
             return None
         return stored.where(F.col("batch_id") < batch_id)
 
-    def _prior_serial(self, spark: SparkSession, table: str, batch_id: int) -> int:
+    def _prior_serials(self, spark: SparkSession, batch_id: int) -> dict[str, int]:
+        """Rows each table kept in batches before ``batch_id``, from the per-batch ledger."""
         ledger = self._earlier(spark, _LEDGER, batch_id)
         if ledger is None:
-            return 0
-        total = ledger.where(F.col("table_name") == table).agg(F.sum("kept")).first()[0]
-        return int(total or 0)
+            return {}
+        return {r.table_name: int(r.kept) for r in ledger.groupBy("table_name").agg(F.sum("kept").alias("kept")).collect()}
 
     def _guard(self, good: DataFrame, table: StreamTable, batch_id: int) -> tuple[DataFrame, DataFrame]:
         """Split rows into kept and rejected by the unique email of ``table``.
@@ -171,28 +173,46 @@ class FanoutSink:
         good = decoded.where(F.col(REJECT_REASON).isNull()).drop(REJECT_REASON)
         if self.keep_decoded:
             self._write(good, DECODED, batch_id)
-        numbered_all = None
-        ledger = []
-        rejects = []
+        if self.tables:
+            self._fan_out(spark, good, batch_id)
+        decoded.unpersist()
+
+    def _fan_out(self, spark: SparkSession, good: DataFrame, batch_id: int) -> None:
+        """Number and write every sink of one batch.
+
+        The rows each sink keeps are tagged and numbered together by
+        (tag, msg_offset) in one distributed pass; a sink's serial is its
+        rank within its tag plus what it kept in earlier batches.
+        """
+        parts, rejects = [], []
+        if any(not t.unique for t in self.tables):
+            parts.append(good.withColumn("_tag", F.lit(_ALL_ROWS)))
         for table in self.tables:
             if table.unique:
                 kept, rejected = self._guard(good, table, batch_id)
+                parts.append(kept.withColumn("_tag", F.lit(table.name)))
                 rejects.append(rejected.select(
                     F.lit(table.name).alias("table_name"), "msg_offset", F.col(table.unique).alias("email")
                 ))
-                numbered = dense_key(kept, "_serial", ["msg_offset"])
-            else:
-                if numbered_all is None:
-                    numbered_all = dense_key(good, "_serial", ["msg_offset"])
-                numbered = numbered_all
-            prior = self._prior_serial(spark, table.name, batch_id)
-            out = numbered.select(
-                (F.col("_serial") + F.lit(prior)).cast("long").alias(table.key),
+        tagged = parts[0]
+        for part in parts[1:]:
+            tagged = tagged.unionByName(part)
+        numbered = dense_key(tagged, "_serial", ["_tag", "msg_offset"])
+        spans = {
+            r["_tag"]: (int(r["first"]) - 1, int(r["rows"]))
+            for r in numbered.groupBy("_tag").agg(F.min("_serial").alias("first"), F.count(F.lit(1)).alias("rows")).collect()
+        }
+        prior = self._prior_serials(spark, batch_id)
+        ledger = []
+        for table in self.tables:
+            tag = table.name if table.unique else _ALL_ROWS
+            base, rows = spans.get(tag, (0, 0))
+            out = numbered.where(F.col("_tag") == tag).select(
+                (F.col("_serial") - F.lit(base) + F.lit(prior.get(table.name, 0))).cast("long").alias(table.key),
                 *[F.col(src).alias(name) for name, src in table.columns],
             )
             self._write(out, table.name, batch_id)
-            kept_rows = spark.read.parquet(f"{self.path(table.name)}/batch_id={batch_id}").count()
-            ledger.append((table.name, kept_rows))
+            ledger.append((table.name, rows))
         if rejects:
             found = rejects[0]
             for more in rejects[1:]:
@@ -203,7 +223,6 @@ class FanoutSink:
                 if first:
                     raise UniqueEmailError(f"email already stored: {first[0]}")
         self._write(spark.createDataFrame(ledger, "table_name string, kept long"), _LEDGER, batch_id)
-        decoded.unpersist()
 
 
 def run_fanout(
