@@ -8,7 +8,7 @@ in the order of its sort key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.facts import enrich_fact
@@ -127,17 +127,24 @@ def mart_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     """Each mart's total against the fact's: revenue, or the row count for mart_quality."""
     fact, dims = stored_star(spark, folder)
     marts = build_all_marts(spark, "mart_reconcile", fact, dims)
-    fact_totals = fact.agg(
-        F.sum("sale_total_price").cast("double").alias("revenue"), F.count(F.lit(1)).cast("double").alias("rows")
-    )
-    summary = mart_summary(marts).crossJoin(fact_totals)
-    fact_total = F.when(F.col("mart_name") == "mart_quality", F.col("rows")).otherwise(F.col("revenue"))
-    scale = F.greatest(F.abs(F.col("total")), F.abs(fact_total), F.lit(1e-300))
-    balanced = F.coalesce(F.abs(F.col("total") - fact_total) <= F.lit(1e-9) * scale, F.col("total").isNull() & fact_total.isNull())
-    return summary.select(
-        F.col("mart_name").alias("mart"), F.col("total").alias("mart_total"), fact_total.alias("fact_total"),
-        balanced.alias("balanced"),
+    totals = mart_summary(marts).select(F.col("mart_name").alias("mart"), F.col("total"))
+    fact_rows = fact.agg(
+        F.sum("sale_total_price").cast("double").alias("_revenue"), F.count(F.lit(1)).cast("double").alias("_rows")
+    ).select(F.explode(F.array(
+        F.struct(F.lit("_fact_revenue").alias("mart"), F.col("_revenue").alias("total")),
+        F.struct(F.lit("_fact_rows").alias("mart"), F.col("_rows").alias("total")),
+    )).alias("r")).select("r.mart", "r.total")
+    everything = Window.partitionBy()
+    fact_revenue = F.max(F.when(F.col("mart") == "_fact_revenue", F.col("total"))).over(everything)
+    fact_count = F.max(F.when(F.col("mart") == "_fact_rows", F.col("total"))).over(everything)
+    fact_total = F.when(F.col("mart") == "mart_quality", fact_count).otherwise(fact_revenue)
+    rows = totals.unionByName(fact_rows).select("mart", F.col("total").alias("mart_total"), fact_total.alias("fact_total"))
+    scale = F.greatest(F.abs(F.col("mart_total")), F.abs(F.col("fact_total")), F.lit(1e-300))
+    balanced = F.coalesce(
+        F.abs(F.col("mart_total") - F.col("fact_total")) <= F.lit(1e-9) * scale,
+        F.col("mart_total").isNull() & F.col("fact_total").isNull(),
     )
+    return rows.where(~F.col("mart").startswith("_fact")).select("mart", "mart_total", "fact_total", balanced.alias("balanced"))
 
 
 def conform_mart_types(spark: SparkSession, folder: str) -> DataFrame:

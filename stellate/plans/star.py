@@ -8,7 +8,7 @@ reference the tests compare against.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.dimensions import extract_sparse_dimension
@@ -220,16 +220,19 @@ def join_fanout_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_profile_compare(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows and revenue of the inner-join and lookup facts next to the staging totals."""
+    """Rows and revenue of the inner-join and lookup facts next to the staging totals.
+
+    The two profiles share five dimensions; only the product differs (the
+    catalog for the join, the priced product for the lookup). The join
+    fact's rows and revenue come from per-sale fan-out counts.
+    """
     job = "fact_profile_compare"
     staging = persisted(staging_with_position(spark, folder))
-    join_dims = write_dimensions(spark, job, staging, SQL_DIMENSIONS, [f"sql_{s.name}" for s in SQL_DIMENSIONS])
     batch_dims = write_dimensions(spark, job, staging, BATCH_DIMENSIONS)
+    [(_, catalog)] = write_dimensions(spark, job, staging, [PRODUCT_CATALOG], ["dim_product_catalog"])
+    join_dims = [(PRODUCT_CATALOG, catalog) if spec is PRODUCT else (spec, dim) for spec, dim in batch_dims]
     lookup = write_and_read(lookup_fact(staging, batch_dims, F.col(SALE_POSITION)), output(spark, job, "fact_lookup"))
     counted = join_fanout(staging, join_dims)
-    totals = staging.agg(
-        F.count(F.lit(1)).alias("staging_rows"), F.sum("sale_total_price").cast("double").alias("staging_revenue")
-    )
     joined = counted.agg(
         F.sum("fact_rows").cast("long").alias("fact_rows"),
         F.sum(F.col("sale_total_price") * F.col("fact_rows")).cast("double").alias("revenue"),
@@ -237,9 +240,17 @@ def fact_profile_compare(spark: SparkSession, folder: str) -> DataFrame:
     looked = lookup.agg(
         F.count(F.lit(1)).cast("long").alias("fact_rows"), F.sum("sale_total_price").cast("double").alias("revenue")
     ).select(F.lit("lookup").alias("variant"), "fact_rows", "revenue")
-    result = joined.unionByName(looked).crossJoin(totals).select(
-        "variant", "fact_rows", "revenue", F.col("staging_rows").cast("long"), "staging_revenue"
-    )
+    staged = staging.agg(
+        F.count(F.lit(1)).cast("long").alias("fact_rows"), F.sum("sale_total_price").cast("double").alias("revenue")
+    ).select(F.lit("staging").alias("variant"), "fact_rows", "revenue")
+    summary = Window.partitionBy()
+    result = joined.unionByName(looked).unionByName(staged).select(
+        "variant",
+        "fact_rows",
+        "revenue",
+        F.max(F.when(F.col("variant") == "staging", F.col("fact_rows"))).over(summary).alias("staging_rows"),
+        F.max(F.when(F.col("variant") == "staging", F.col("revenue"))).over(summary).alias("staging_revenue"),
+    ).where(F.col("variant") != "staging")
     stored = write_and_read(result, output(spark, job, "fact_profiles"))
     staging.unpersist()
     return stored

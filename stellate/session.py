@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import tempfile
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 WAREHOUSE_CONF = "spark.stellate.warehouse.dir"
@@ -43,9 +44,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` reliably and cut its lineage."""
+    """Materialize ``df`` reliably and cut its lineage.
+
+    The rows are cached while the checkpoint is written, so they are
+    computed once rather than once for the count and again for the files.
+    """
     ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
 
 
 def warehouse_root(spark: SparkSession) -> str:
