@@ -2,8 +2,9 @@
 
 * ``dense_key`` numbers distinct rows 1..N in a total order. Rows are range
   partitioned and sorted, each partition numbers its own rows, and a
-  per-partition count gives the offsets. The ranged rows are checkpointed
-  first, so the counts and the numbering come from the same materialization.
+  per-partition count gives the offsets (one number per partition, inlined
+  into the projection). The ranged rows are checkpointed first, so the
+  counts and the numbering come from the same materialization.
 * ``sparse_key`` gives unique 64-bit keys with gaps and no shuffle.
 * ``load_position`` numbers rows 1..N in load order (files by name, then
   stored row order) from Parquet's own row index, without any shuffle of
@@ -44,12 +45,17 @@ def dense_key(df: DataFrame, key: str, order: Sequence[str | Column], partitions
     )
     ranged = checkpoint(ranged)
     part = F.shiftright(F.col("_key_mid"), _LOCAL_BITS)
-    counts = ranged.groupBy(part.alias("_key_part")).agg(F.count(F.lit(1)).alias("_key_rows"))
-    before = Window.orderBy("_key_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_key_part", F.coalesce(F.sum("_key_rows").over(before), F.lit(0)).alias("_key_offset"))
-    numbered = ranged.join(F.broadcast(offsets), part == F.col("_key_part"))
+    # One count per range partition: bounded by the partition count, not the data.
+    counts = dict(ranged.groupBy(part.alias("p")).agg(F.count(F.lit(1)).alias("n")).collect())
+    offsets, running = [], 0
+    for p in range(max(counts, default=-1) + 1):
+        offsets.append(running)
+        running += counts.get(p, 0)
+    if not offsets:
+        return ranged.select(F.lit(None).cast("long").alias(key), *[F.col(c) for c in df.columns])
+    offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), (part + 1).cast("int"))
     local = F.col("_key_mid").bitwiseAND(F.lit(_LOCAL_MASK))
-    return numbered.select((F.col("_key_offset") + local + 1).cast("long").alias(key), *[F.col(c) for c in df.columns])
+    return ranged.select((offset + local + 1).cast("long").alias(key), *[F.col(c) for c in df.columns])
 
 
 def sparse_key(df: DataFrame, key: str) -> DataFrame:

@@ -90,6 +90,14 @@ _LEDGER = "_serials"
 _ALL_ROWS = "*"
 
 
+# Rows per output file of a sink; a batch's rows are merged into this many per file.
+ROWS_PER_FILE = 1_000_000
+
+
+def _files_for(rows: int) -> int:
+    return max(1, -(-rows // ROWS_PER_FILE))
+
+
 class UniqueEmailError(RuntimeError):
     """Strict mode: a stream row repeated an email that was already stored."""
 
@@ -211,7 +219,7 @@ class FanoutSink:
                 (F.col("_serial") - F.lit(base) + F.lit(prior.get(table.name, 0))).cast("long").alias(table.key),
                 *[F.col(src).alias(name) for name, src in table.columns],
             )
-            self._write(out, table.name, batch_id)
+            self._write(out.coalesce(_files_for(rows)), table.name, batch_id)
             ledger.append((table.name, rows))
         if rejects:
             found = rejects[0]
@@ -222,7 +230,7 @@ class FanoutSink:
                 first = spark.read.parquet(f"{self.path(UNIQUE_REJECTS)}/batch_id={batch_id}").limit(1).collect()
                 if first:
                     raise UniqueEmailError(f"email already stored: {first[0]}")
-        self._write(spark.createDataFrame(ledger, "table_name string, kept long"), _LEDGER, batch_id)
+        self._write(spark.createDataFrame(ledger, "table_name string, kept long").coalesce(1), _LEDGER, batch_id)
 
 
 def run_fanout(
