@@ -86,13 +86,21 @@ def join_fact(
         *[F.col(spec.natural_key).alias(f"_nk_{spec.key}") for spec, _ in dims],
         *FACT_MEASURES,
     )
-    for spec, dim in dims:
+    for spec, dim in sorted(dims, key=lambda d: _rows_per_key(*d)):
         side = small_side(dim.select(F.col(spec.key), F.col(spec.dim_natural_key).alias(f"_nk_{spec.key}_d")))
         out = out.join(side, F.col(f"_nk_{spec.key}") == F.col(f"_nk_{spec.key}_d"), "inner")
     sid = sale_id if sale_id is not None else F.monotonically_increasing_id()
     return out.select(sid.alias("sale_id"), *FACT_KEYS, *FACT_MEASURES)
 
 
+def _rows_per_key(spec: DimensionSpec, dim: DataFrame) -> float:
+    """Average dimension rows per non-NULL natural key: how much a join on it multiplies."""
+    rows, keys = dim.where(F.col(spec.dim_natural_key).isNotNull()).agg(
+        F.count(F.lit(1)), F.count_distinct(spec.dim_natural_key)
+    ).first()
+    return rows / keys if keys else 0.0
+
+
 def natural_key_matches(dim: DataFrame, spec: DimensionSpec) -> DataFrame:
     """Per natural key value (NULL excluded), the number of dimension rows holding it."""
     return (

@@ -204,10 +204,5 @@ def conform_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def mart_total(mart: DataFrame, name: str) -> Column:
-    """Aggregate expression for the mart's reconciliation total, as double."""
-    return F.sum(F.col(MART_TOTAL_COLUMNS[name]).cast("double"))
-
-
 def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)

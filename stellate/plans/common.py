@@ -57,6 +57,3 @@ def row_counts(tables: list[tuple[str, DataFrame]]) -> DataFrame:
         out = out.unionByName(frame)
     return out
 
-
-def exact_revenue(df: DataFrame, column: str = "sale_total_price"):
-    return F.sum(column).cast("double")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ..functions.csv_text import field_values, records
 from ..operators.checks import foreign_key_violations, primary_key_violations, raise_if_any, unique_violations
 from ..operators.facts import join_fact
+from ..operators.joins import small_side
 from ..operators.marts import union_all
 from ..schemas import SQL_DIMENSIONS, STAGING_COLUMNS
 from ..sources.csv_exports import failure_counts, header_report, renumber, scan_text, typed_lines
@@ -76,10 +77,10 @@ def csv_to_messages(spark: SparkSession, folder: str) -> DataFrame:
         "file_name",
         field_values(F.get(F.col("recs"), 0)).alias("header"),
         F.posexplode("recs").alias("pos", "record"),
-    ).where(F.col("pos") > 0)
+    ).where(F.col("pos") > 0).select("file_name", "header", "pos", field_values(F.col("record")).alias("fields"))
     cells = F.transform(
         F.sequence(F.lit(0), F.size("header") - 1),
-        lambda i: F.coalesce(F.get(field_values(F.col("record")), i), F.lit("")),
+        lambda i: F.coalesce(F.get(F.col("fields"), i), F.lit("")),
     )
     msgs = lines.select(
         "file_name",
@@ -89,7 +90,7 @@ def csv_to_messages(spark: SparkSession, folder: str) -> DataFrame:
     per_file = msgs.groupBy("file_name").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_file.select("file_name", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    numbered = msgs.join(F.broadcast(offsets), "file_name").select(
+    numbered = msgs.join(small_side(offsets), "file_name").select(
         (F.col("_offset") + F.col("line_number")).cast("long").alias("seq"), "file_name", "line_number", "value"
     )
     topic = output(spark, job, "topic")
