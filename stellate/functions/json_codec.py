@@ -72,7 +72,7 @@ def decode(df: DataFrame, value: str, fields: Sequence[tuple[str, T.DataType]],
         F.col("_value").isNotNull()
         & F.col("_j").isNotNull()
         & F.col(f"_j.{CORRUPT}").isNull()
-        & F.rtrim(F.col("_value")).endswith("}")
+        & F.col("_value").rlike(r"\}\s*\z")
     )
     typed = {}
     failures = []

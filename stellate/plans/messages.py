@@ -74,7 +74,7 @@ def _decode_sql() -> str:
     )
     return (
         f"WITH t AS (SELECT msg_offset, {texts} FROM sale_messages WHERE value IS NOT NULL "
-        "AND json_valid(value) AND json_type(value::JSON) = 'OBJECT' AND rtrim(value) LIKE '%}') "
+        "AND json_valid(value) AND json_type(value::JSON) = 'OBJECT' AND regexp_matches(value, '\\}\\s*$')) "
         f"SELECT msg_offset, {typed} FROM t WHERE {ok}"
     )
 

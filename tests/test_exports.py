@@ -137,13 +137,27 @@ AWKWARD = [
     ("x/a (10).csv", "h\n" + ",".join(["3", 'o"k', "z", "4"] + [""] * 13 + ["1.005"] + [""] * 32)),
     ("x/b.csv", "only,a,header\n"),
     ("x/c.csv", ""),
+    ("y/d.csv", "h\n" + ",".join(["4", '"ab"cd', '"e,f"g'] + ["z"] * 47) + "\n"),
 ]
 
 
+def test_awkward_bodies_match_csv_module(spark):
+    df = spark.createDataFrame(AWKWARD, "file_name string, body string")
+    expected = []
+    for name, body in AWKWARD:
+        for line_no, rec in enumerate(py_records(body)[1:], start=1):
+            cells = [c or "" for c in rec[:50]] + [""] * max(0, 50 - len(rec))
+            expected.append((name, line_no, *cells))
+    actual = [tuple(r) for r in scan_text(df).collect()]
+    assert same_rows(actual, expected)
+
+
 def test_awkward_bodies(spark):
     df = spark.createDataFrame(AWKWARD, "file_name string, body string")
     text = {(r.file_name, r.line_number): r for r in scan_text(df).collect()}
-    assert set(text) == {("x/a.csv", 1), ("x/a (2).csv", 1), ("x/a (10).csv", 1)}
+    assert set(text) == {("x/a.csv", 1), ("x/a (2).csv", 1), ("x/a (10).csv", 1), ("y/d.csv", 1)}
+    assert text[("y/d.csv", 1)].customer_first_name == "abcd"
+    assert text[("y/d.csv", 1)].customer_last_name == "e,fg"
     assert text[("x/a.csv", 1)].customer_first_name == "a,b"
     assert text[("x/a.csv", 1)].customer_last_name == 'say "hi"'
     assert text[("x/a (2).csv", 1)].customer_first_name == "line\nbreak"
@@ -154,7 +168,7 @@ def test_awkward_bodies(spark):
     assert "customer_age" in typed["x/a (2).csv"].reject_reason
     assert typed["x/a (2).csv"].customer_last_name == ""
     assert typed["x/a (10).csv"].product_price == Decimal("1.01")
-    expected_order = ["x/a.csv", "x/a (2).csv", "x/a (10).csv"]
+    expected_order = ["x/a.csv", "x/a (2).csv", "x/a (10).csv", "y/d.csv"]
     from stellate.sources.csv_exports import renumber
 
     ok = typed_lines(df).where(F.col("reject_reason").isNull()).drop("reject_reason", "width")
