@@ -48,7 +48,27 @@ def fits_broadcast(df: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> b
 def small_side(df: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Mark ``df`` for broadcast when its measured size is under the limit.
 
-    Measure materialized (written or checkpointed) data only, so the
-    measurement is cheap and describes the rows that will be joined.
+    The measurement runs ``df`` once, so pass stored tables or small results
+    derived from them (per-key lookups, per-file offsets), which are cheap
+    to measure and are exactly the rows that will be joined.
     """
     return F.broadcast(df) if fits_broadcast(df, limit_bytes) else df
+
+
+def update_from(target: DataFrame, source: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
+    """``target`` with ``columns`` overwritten from the ``source`` row matching on ``keys``.
+
+    Rows without a match keep their values; ``source`` must hold at most one
+    row per key, as in an UPDATE ... FROM. Column order is unchanged.
+    """
+    renamed = source.select(
+        *[F.col(k).alias(f"_src_{k}") for k in keys],
+        *[F.col(c).alias(f"_src_{c}") for c in columns],
+        F.lit(True).alias("_src_hit"),
+    )
+    cond = reduce(lambda a, b: a & b, [F.col(k) == F.col(f"_src_{k}") for k in keys])
+    joined = target.join(small_side(renamed), cond, "left")
+    return joined.select(*[
+        F.when(F.col("_src_hit"), F.col(f"_src_{c}")).otherwise(F.col(c)).alias(c) if c in columns else F.col(c)
+        for c in target.columns
+    ])
