@@ -3,13 +3,13 @@ publishing as messages, and the SQL profile's end-to-end star build."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.csv_text import field_values, records
 from ..operators.checks import foreign_key_violations, primary_key_violations, raise_if_any, unique_violations
 from ..operators.facts import join_fact
-from ..operators.joins import small_side
+from ..operators.keys import dense_key
 from ..operators.marts import union_all
 from ..schemas import SQL_DIMENSIONS, STAGING_COLUMNS
 from ..sources.csv_exports import failure_counts, header_report, renumber, scan_text, typed_lines
@@ -87,12 +87,7 @@ def csv_to_messages(spark: SparkSession, folder: str) -> DataFrame:
         F.col("pos").cast("int").alias("line_number"),
         message_value(F.col("header"), cells).alias("value"),
     )
-    per_file = msgs.groupBy("file_name").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_file.select("file_name", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    numbered = msgs.join(small_side(offsets), "file_name").select(
-        (F.col("_offset") + F.col("line_number")).cast("long").alias("seq"), "file_name", "line_number", "value"
-    )
+    numbered = dense_key(msgs, "seq", ["file_name", "line_number"])
     topic = output(spark, job, "topic")
     stored = write_and_read(numbered, output(spark, job, "messages"))
     publish(stored.select("seq", "value"), topic, "seq")

@@ -12,13 +12,13 @@ position and the header is skipped whatever it says.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.coerce import convert, failed
 from ..functions.csv_text import FIELD_PATTERN, field_values, fields, records
-from ..operators.joins import small_side
+from ..operators.keys import dense_key
 from ..schemas import STAGING_COLUMNS, STAGING_FIELDS
 
 WIDTH = len(STAGING_FIELDS)
@@ -98,22 +98,19 @@ def load_order(file_name: Column) -> list[Column]:
     folder = F.regexp_extract(file_name, r"^(.*)/[^/]*$", 1)
     base = F.regexp_extract(file_name, r"([^/]*)$", 1)
     number = F.regexp_extract(base, r"\(([0-9]+)\)", 1)
-    n = F.when(number != F.lit(""), number.cast("decimal(38,0)"))
+    n = F.when(number != F.lit(""), number.try_cast("decimal(38,0)"))
     return [folder.asc(), n.asc_nulls_first(), file_name.asc()]
 
 
 def renumber(rows: DataFrame, column: str = "id") -> DataFrame:
     """Replace ``column`` with 1..N over ``rows`` in load order (files, then line_number).
 
-    Files get offsets from a per-file count (one small row per file); each
-    line's rank within its file comes from a window over that file's lines.
+    (file, line_number) is a total order, so the distributed ``dense_key``
+    numbers the rows directly; a large file's lines are range partitioned
+    across tasks like any others.
     """
-    per_file = rows.groupBy("file_name").agg(F.count(F.lit(1)).alias("_file_rows"))
-    before = Window.orderBy(*load_order(F.col("file_name"))).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_file.select("file_name", F.coalesce(F.sum("_file_rows").over(before), F.lit(0)).alias("_file_offset"))
-    in_file = Window.partitionBy("file_name").orderBy("line_number")
-    ranked = rows.withColumn("_line_rank", F.row_number().over(in_file))
-    joined = ranked.join(small_side(offsets), "file_name")
-    return joined.withColumn(column, (F.col("_file_offset") + F.col("_line_rank")).cast("int")).drop(
-        "_file_offset", "_line_rank"
+    order = [*load_order(F.col("file_name")), F.col("line_number").asc()]
+    numbered = dense_key(rows.drop(column), "_load_pos", order)
+    return numbered.select(
+        *[F.col("_load_pos").cast("int").alias(column) if c == column else F.col(c) for c in rows.columns]
     )
