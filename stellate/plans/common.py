@@ -6,7 +6,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.dimensions import extract_dimension
+from ..operators.dimensions import extract_dimensions
 from ..operators.keys import load_position
 from ..schemas import DimensionSpec
 from ..session import job_folder
@@ -39,8 +39,8 @@ def write_dimensions(
     """Extract, write and read back each dimension, so facts use the written keys."""
     names = names or [spec.name for spec in specs]
     return [
-        (spec, write_and_read(extract_dimension(staging, spec), output(spark, job, name)))
-        for spec, name in zip(specs, names)
+        (spec, write_and_read(dim, output(spark, job, name)))
+        for spec, name, dim in zip(specs, names, extract_dimensions(staging, specs))
     ]
 
 
