@@ -174,3 +174,23 @@ def test_awkward_bodies(spark):
     ok = typed_lines(df).where(F.col("reject_reason").isNull()).drop("reject_reason", "width")
     numbered = {r.file_name: r.id for r in renumber(ok).collect()}
     assert [f for f, _ in sorted(numbered.items(), key=lambda kv: kv[1])] == [f for f in expected_order if f in numbered]
+
+
+def test_rejected_lines_are_written_and_strict_mode_fails(spark, tmp_path):
+    from stellate.operators.checks import IntegrityError
+    from stellate.plans.common import output
+
+    # Made-up export: the second data line has 'abc' as an age.
+    good = ",".join(["1", "Ann"] + [""] * 48)
+    bad = ",".join(["2", "Bob", "Lee", "abc"] + [""] * 46)
+    folder = tmp_path / "tables"
+    spark.createDataFrame([("e/x.csv", f"h\n{good}\n{bad}\n")], "file_name string, body string").write.parquet(
+        str(folder / "csv_exports.parquet")
+    )
+    loaded = exports.csv_load(spark, str(folder))
+    assert [r.id for r in loaded.collect()] == [1]
+    rejects = spark.read.parquet(output(spark, "csv_load", "load_rejects")).collect()
+    assert [(r.file_name, r.line_number) for r in rejects] == [("e/x.csv", 2)]
+    assert "customer_age" in rejects[0].reason
+    with pytest.raises(IntegrityError):
+        exports.csv_load(spark, str(folder), strict=True)

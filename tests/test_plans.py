@@ -38,3 +38,24 @@ def test_enrichment_has_no_shuffle_of_the_fact(spark):
     fact, dims = stored_star(spark, tables_folder("sf0.01"))
     text = plan(enrich_fact(fact, dims))
     assert "SortMergeJoin" not in text and "EvalPython" not in text
+
+
+def test_dimension_numbering_has_no_window_over_rows(spark):
+    from stellate.operators.dimensions import extract_dimensions
+    from stellate.schemas import BATCH_DIMENSIONS
+
+    staging = read_table(spark, tables_folder("sf0.01"), "mock_data")
+    dims = extract_dimensions(staging, BATCH_DIMENSIONS)
+    for dim in dims:
+        text = plan(dim)
+        assert "Window" not in text and "EvalPython" not in text
+
+
+def test_decoding_and_parsing_stay_in_the_jvm(spark):
+    from stellate.plans.messages import decode_messages
+    from stellate.sources.csv_exports import typed_lines
+
+    messages = read_table(spark, tables_folder("sf0.01"), "sale_messages")
+    assert "EvalPython" not in plan(decode_messages(messages))
+    exports = read_table(spark, tables_folder("sf0.01"), "csv_exports")
+    assert "EvalPython" not in plan(typed_lines(exports))
