@@ -1,15 +1,20 @@
-"""Every job with reference SQL returns the same rows and columns as that SQL,
-on the dirty tables (NULLs, repeated rows, repeated keys)."""
+"""Every job with reference SQL returns the same rows and columns as that SQL.
+
+By default the tables are the dirty copy (NULLs, repeated rows, repeated
+keys); REFERENCE_TABLES names another table folder under TEST_DATA_DIR.
+"""
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from stellate.catalog import JOBS, REFERENCE_SQL
 
 from .conftest import duck_views, first_difference, same_rows, tables_folder
 
-FOLDER = "odd"
+FOLDER = os.environ.get("REFERENCE_TABLES", "odd")
 
 
 @pytest.fixture(scope="module")
