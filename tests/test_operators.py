@@ -47,3 +47,15 @@ def test_micro_batch_boundaries_do_not_change_tables(spark, tmp_path):
         a = sorted(map(tuple, read_sink(spark, one, table).collect()), key=str)
         b = sorted(map(tuple, read_sink(spark, many, table).collect()), key=str)
         assert a == b, table
+
+
+def test_load_position_orders_files_by_name_then_rows(spark, tmp_path):
+    from stellate.operators.keys import load_position
+
+    folder = tmp_path / "sales.parquet"
+    folder.mkdir()
+    # Two made-up files written out of name order; b.parquet must come second.
+    spark.createDataFrame([("b", 1), ("b", 2), ("b", 3)], "f string, n int").toPandas().to_parquet(folder / "b.parquet")
+    spark.createDataFrame([("a", 1), ("a", 2)], "f string, n int").toPandas().to_parquet(folder / "a.parquet")
+    rows = load_position(spark.read.parquet(str(folder)), "pos").collect()
+    assert sorted((r.pos, r.f, r.n) for r in rows) == [(1, "a", 1), (2, "a", 2), (3, "b", 1), (4, "b", 2), (5, "b", 3)]
