@@ -46,7 +46,9 @@ def foreign_key_violations(
     """
     out = fact.select(id_column, *[c for c, _, _ in references])
     for column, dim, dim_key in references:
-        keys = small_side(dim.select(F.col(dim_key).alias(f"_ref_{column}")).distinct())
+        keys = small_side(
+            dim.select(F.col(dim_key).alias(f"_ref_{column}")).distinct(), bound=dim.select(dim_key)
+        )
         out = out.join(keys, F.col(column) == F.col(f"_ref_{column}"), "left")
     misses = F.array(*[
         F.when(

@@ -46,7 +46,10 @@ def lookup_fact(
         *FACT_MEASURES,
     )
     for spec, dim in dims:
-        lookup = small_side(natural_key_lookup(dim, spec).withColumnRenamed("_nk", f"_nk_{spec.key}_d"))
+        lookup = small_side(
+            natural_key_lookup(dim, spec).withColumnRenamed("_nk", f"_nk_{spec.key}_d"),
+            bound=dim.select(spec.dim_natural_key, spec.key),
+        )
         out = out.join(lookup, F.col(f"_nk_{spec.key}").eqNullSafe(F.col(f"_nk_{spec.key}_d")), "left")
     return out.select(*FACT_COLUMNS)
 
@@ -121,7 +124,10 @@ def join_fanout(sales: DataFrame, dims: Sequence[tuple[DimensionSpec, DataFrame]
     factors = []
     for spec, dim in dims:
         name = f"_m_{spec.key}"
-        side = small_side(natural_key_matches(dim, spec).withColumnRenamed("_matches", name))
+        side = small_side(
+            natural_key_matches(dim, spec).withColumnRenamed("_matches", name),
+            bound=dim.select(spec.dim_natural_key, spec.key),
+        )
         out = out.join(side, F.col(spec.natural_key) == F.col("_nk"), "left").drop("_nk")
         factors.append(F.coalesce(F.col(name), F.lit(0)).cast("long"))
     fact_rows = reduce(lambda a, b: a * b, factors)

@@ -45,14 +45,15 @@ def fits_broadcast(df: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> b
     return rows <= BROADCAST_LIMIT_ROWS and size <= limit_bytes
 
 
-def small_side(df: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+def small_side(df: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES, bound: DataFrame | None = None) -> DataFrame:
     """Mark ``df`` for broadcast when its measured size is under the limit.
 
-    The measurement runs ``df`` once, so pass stored tables or small results
-    derived from them (per-key lookups, per-file offsets), which are cheap
-    to measure and are exactly the rows that will be joined.
+    ``bound`` is a frame at least as large as ``df`` in rows and bytes, such
+    as the stored columns an aggregate of them comes from; measuring it (a
+    plain scan) proves the limit without computing ``df`` twice. Without a
+    bound, ``df`` itself is measured.
     """
-    return F.broadcast(df) if fits_broadcast(df, limit_bytes) else df
+    return F.broadcast(df) if fits_broadcast(df if bound is None else bound, limit_bytes) else df
 
 
 def update_from(target: DataFrame, source: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:

@@ -67,7 +67,7 @@ def star_and_marts_batch(spark: SparkSession, folder: str) -> DataFrame:
 def natural_key_totals(staging: DataFrame, dim: DataFrame, spec: DimensionSpec) -> DataFrame:
     """Per-id totals of the lookup fact, computed by natural key before meeting the dimension."""
     by_name = key_totals(staging.withColumnRenamed(spec.natural_key, "_sale_nk"), "_sale_nk")
-    lookup = small_side(natural_key_lookup(dim, spec))
+    lookup = small_side(natural_key_lookup(dim, spec), bound=dim.select(spec.dim_natural_key, spec.key))
     resolved = by_name.join(lookup, F.col("_sale_nk").eqNullSafe(F.col("_nk")), "left")
     return resolved.drop("_sale_nk", "_nk")
 
