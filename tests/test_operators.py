@@ -59,3 +59,15 @@ def test_load_position_orders_files_by_name_then_rows(spark, tmp_path):
     spark.createDataFrame([("a", 1), ("a", 2)], "f string, n int").toPandas().to_parquet(folder / "a.parquet")
     rows = load_position(spark.read.parquet(str(folder)), "pos").collect()
     assert sorted((r.pos, r.f, r.n) for r in rows) == [(1, "a", 1), (2, "a", 2), (3, "b", 1), (4, "b", 2), (5, "b", 3)]
+
+
+def test_strict_guard_stops_the_stream(spark, tmp_path):
+    import pytest
+    from pyspark.errors import StreamingQueryException
+
+    messages = read_table(spark, tables_folder("sf0.001"), "sale_messages")
+    topic = str(tmp_path / "topic")
+    publish_segments(messages, topic, 2)
+    root = str(tmp_path / "tables")
+    with pytest.raises(StreamingQueryException, match="email already stored"):
+        run_fanout(spark, topic, root, str(tmp_path / "ckpt"), FanoutSink(root, ["dim_seller"], strict=True))
