@@ -35,11 +35,12 @@ def dense_key(df: DataFrame, key: str, order: Sequence[str | Column], partitions
     ``order`` must be a total order of the rows (for example all columns of
     distinct tuples), which makes the numbering repeatable across runs.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordering = _ordering(order)
+    # Without an explicit count, adaptive execution merges neighbouring ranges
+    # to the data's size, which keeps the order.
+    by_range = df.repartitionByRange(partitions, *ordering) if partitions else df.repartitionByRange(*ordering)
     ranged = (
-        df.repartitionByRange(n, *ordering)
+        by_range
         .sortWithinPartitions(*ordering)
         .withColumn("_key_mid", F.monotonically_increasing_id())
     )

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 WAREHOUSE_CONF = "spark.stellate.warehouse.dir"
@@ -46,15 +45,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def checkpoint(df: DataFrame) -> DataFrame:
     """Materialize ``df`` reliably and cut its lineage.
 
-    The rows are cached while the checkpoint is written, so they are
-    computed once rather than once for the count and again for the files.
+    The rows are computed once, straight into the checkpoint files. They are
+    not cached first: a cached plan keeps its shuffle partitioning, which
+    would stop adaptive execution from merging small partitions.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return cached.checkpoint(eager=True)
-    finally:
-        cached.unpersist()
+    return df.checkpoint(eager=True)
 
 
 def warehouse_root(spark: SparkSession) -> str:
