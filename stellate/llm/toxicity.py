@@ -164,6 +164,7 @@ def _choose(counts: pd.DataFrame, toxic: int, clean: int, support: int) -> dict[
 
 def _fit_curve(x: np.ndarray, y: np.ndarray, share: float) -> tuple[float, float]:
     """Logistic curve over the logarithm of densities, weighted to the true share of toxic texts."""
+    x, y = x[(x > 0) | (y == 0)], y[(x > 0) | (y == 0)]
     x = np.log(np.maximum(x, 0.002))
     if not len(y) or y.min() == y.max():
         return 1.0, 3.0
