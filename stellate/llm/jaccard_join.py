@@ -30,6 +30,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.joins import small_side
 from ..session import checkpoint
 from ..sources.tables import read_table
 from .components import components
@@ -46,6 +47,15 @@ def _signed(values: np.ndarray) -> pa.Array:
     return pa.array(np.ascontiguousarray(values).view(np.int64))
 
 
+_SALTS = (0x51ED270B, 0x2545F491)
+
+
+def _digest(h: np.ndarray, first: np.ndarray, salt: int) -> np.ndarray:
+    """One 64-bit value for each text's whole set."""
+    total = np.concatenate(([np.uint64(0)], np.cumsum(mix(h ^ np.uint64(salt)), dtype=np.uint64)))
+    return total[first[1:]] - total[first[:-1]]
+
+
 def _profiles(width: int, bits: int):
     """Per text: set size, 128-bit digest and parity bitmap; per partition: blocks of shingle counts."""
 
@@ -68,10 +78,7 @@ def _profiles(width: int, bits: int):
                 h, first = shingles(words, width)
                 n = np.diff(first)
                 of = np.repeat(np.arange(len(n)), n)
-                digest = []
-                for salt in (0x51ED270B, 0x2545F491):
-                    total = np.concatenate(([np.uint64(0)], np.cumsum(mix(h ^ np.uint64(salt)), dtype=np.uint64)))
-                    digest.append(total[first[1:]] - total[first[:-1]])
+                digest = [_digest(h, first, salt) for salt in _SALTS]
                 width_bits = 64 * _BITMAP_LONGS
                 odd = np.bincount(of * width_bits + (h % np.uint64(width_bits)).astype(np.int64), minlength=len(n) * width_bits) & 1
                 maps = np.packbits(odd.astype(np.uint8)).view(np.int64)
@@ -116,10 +123,7 @@ def _index(width: int, percent: int, bits: int, levels):
             for words in scan(batch.column(0), NOT_SPACE):
                 h, first = shingles(words, width)
                 n = np.diff(first)
-                digest = []
-                for salt in (0x51ED270B, 0x2545F491):
-                    total = np.concatenate(([np.uint64(0)], np.cumsum(mix(h ^ np.uint64(salt)), dtype=np.uint64)))
-                    digest.append(total[first[1:]] - total[first[:-1]])
+                key = _digest(h, first, _SALTS[0])
                 level = rarity[(h >> np.uint64(64 - bits)).astype(np.int64)]
                 token = (level.astype(np.uint64) << np.uint64(56)) | (h >> np.uint64(8))
                 for a, b in zip(first[:-1].tolist(), first[1:].tolist()):
@@ -131,8 +135,8 @@ def _index(width: int, percent: int, bits: int, levels):
                 keep = np.flatnonzero((place < length[of]) & (token >> np.uint64(56) > 0))
                 of = of[keep]
                 yield pa.RecordBatch.from_arrays(
-                    [_signed(token[keep]), _signed(digest[0][of]), _signed(digest[1][of]), pa.array(n[of], pa.int32()), pa.array(place[keep], pa.int32())],
-                    names=["token", "hi", "lo", "n", "place"],
+                    [_signed(token[keep]), _signed(key[of]), pa.array(n[of], pa.int32()), pa.array(place[keep], pa.int32())],
+                    names=["token", "key", "n", "place"],
                 )
 
     return run
@@ -169,7 +173,8 @@ def _verified(spark: SparkSession, docs: DataFrame, sets: DataFrame, pairs: Data
     )
     near = checkpoint(near)
     wanted = near.select(F.col("rep_x").alias("doc_id")).union(near.select("rep_y")).distinct()
-    items = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").mapInArrow(_sets(width), "doc_id long, items array<long>")
+    # While the ids are few enough to send around, the texts stay where they are.
+    items = docs.select("doc_id", "text").join(small_side(wanted), "doc_id", "left_semi").mapInArrow(_sets(width), "doc_id long, items array<long>")
     items = checkpoint(items.dropDuplicates(["doc_id"]))
     shared = F.size(F.array_intersect("items_x", "items_y"))
     return (
@@ -192,9 +197,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, counter_
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     profiles = checkpoint(docs.mapInArrow(_profiles(width, counter_bits), _PROFILE_SCHEMA))
-    key = F.struct("hi", "lo").alias("key")
-    each = profiles.where("block is null").select("doc_id", "n", key, "bitmap")
-    sets = checkpoint(each.where("n > 0").groupBy("key").agg(F.min("doc_id").alias("rep"), F.first("n").alias("n"), F.first("bitmap").alias("bitmap")))
+    each = profiles.where("block is null").select("doc_id", "n", F.col("hi").alias("key"), "lo", "bitmap")
+    # The index knows a set by half of its digest. Should two sets ever share it, both become candidates.
+    sets = checkpoint(each.where("n > 0").groupBy("key", "lo").agg(F.min("doc_id").alias("rep"), F.first("n").alias("n"), F.first("bitmap").alias("bitmap")))
 
     blocks = profiles.where("block is not null").select("block", "counts").repartition("block")
     levels = np.zeros(1 << counter_bits, np.uint8)
@@ -202,21 +207,20 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, counter_
     # A fixed number of bytes, however large the corpus is.
     for block, part in blocks.mapInArrow(_add_blocks, "block long, levels binary").toLocalIterator():
         levels[block * size : (block + 1) * size] = np.frombuffer(part, np.uint8)
-    index = checkpoint(
-        docs.select("text").mapInArrow(_index(width, percent, counter_bits, spark.sparkContext.broadcast(levels)), "token long, hi long, lo long, n int, place int")
-        .select("token", key, "n", "place")
+    # Computed again for each use: hashing is cheaper than storing every entry.
+    index = docs.select("text").mapInArrow(
+        _index(width, percent, counter_bits, spark.sparkContext.broadcast(levels)), "token long, key long, n int, place int"
     )
-
     lists = index.groupBy("token").agg(F.min(F.struct("place", "n", "key")).alias("lead"), F.max("key").alias("last"), F.min("key").alias("least"))
     lists = lists.where("last <> least").select("token", "lead", (F.col("token") % 2).alias("pad"))
     # The second key makes both sides exchange rows for the join, so that a very long list can be split.
-    led = index.withColumn("pad", F.col("token") % 2).join(lists, ["token", "pad"])
+    led = checkpoint(index.withColumn("pad", F.col("token") % 2).join(lists, ["token", "pad"]).select("token", "key", "n", "place", "lead"))
     ahead = led.where(F.col("key") != F.col("lead.key")).where(_room(F.col("n"), F.col("place"), F.col("lead.n"), F.col("lead.place"), percent))
     pairs = ahead.select(F.least("key", "lead.key").alias("x"), F.greatest("key", "lead.key").alias("y")).distinct()
     links = checkpoint(_verified(spark, docs, sets, pairs, width, percent))
     classes = components(links)
 
-    known = checkpoint(sets.join(classes, F.col("rep") == F.col("node"), "left").select("key", "rep", F.coalesce("component", "rep").alias("class")))
+    known = checkpoint(sets.join(classes, F.col("rep") == F.col("node"), "left").select("key", F.coalesce("component", "rep").alias("class")))
     entry = (
         led.join(known.select("key", "class"), "key")
         .join(known.select(F.col("key").alias("lead_key"), F.col("class").alias("lead_class")), F.col("lead.key") == F.col("lead_key"))
@@ -233,8 +237,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, counter_
     pairs = rest.select(F.least("key", "key_o").alias("x"), F.greatest("key", "key_o").alias("y")).distinct()
     more = checkpoint(_verified(spark, docs, sets, pairs, width, percent))
     final = components(links.union(more))
-    found = sets.join(final, F.col("rep") == F.col("node"), "left").select("key", F.col("n").alias("size"), F.coalesce("component", "rep").alias("class"))
-    return each.join(found, (each["key"] == found["key"]) & (each["n"] == found["size"]), "left").select(
+    found = sets.join(final, F.col("rep") == F.col("node"), "left").select("key", "lo", "n", F.coalesce("component", "rep").alias("class"))
+    # Sets were grouped without n, so both sides exchange rows here too and frequent sets can be split.
+    return each.join(found, ["key", "lo", "n"], "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("class", "doc_id").alias("component_id")
     )
 
