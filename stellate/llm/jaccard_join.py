@@ -36,9 +36,9 @@ from ..sources.tables import read_table
 from .components import components
 from .lexer import NOT_SPACE, mix, scan, shingles
 
-# Counters of the corpus-wide shingle frequencies, as a power of two. One byte
-# each goes to every executor; more counters separate frequencies better.
-COUNTER_BITS = 24
+# Counters of the corpus-wide shingle frequencies, as powers of two. There is about
+# one for each shingle, within these limits; one byte each goes to every executor.
+LEAST_COUNTERS, MOST_COUNTERS = 18, 25
 _BLOCK_BITS = 14
 _BITMAP_LONGS = 16
 
@@ -60,14 +60,18 @@ def _profiles(width: int, bits: int):
     """Per text: set size, 128-bit digest and parity bitmap; per partition: blocks of shingle counts."""
 
     def count_blocks(seen: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        total = np.bincount(np.concatenate(seen), minlength=1 << bits)
-        total = np.minimum(total, 65535).astype(np.uint16).reshape(-1, 1 << min(bits, _BLOCK_BITS))
-        filled = np.flatnonzero(total.any(axis=1))
-        packed = [zlib.compress(total[k].tobytes(), 1) for k in filled.tolist()]
-        n = len(filled)
+        counters, counts = np.unique(np.concatenate(seen), return_counts=True)
+        blocks, first = np.unique(counters >> _BLOCK_BITS, return_index=True)
+        # Gaps between counters are small numbers, which compress well.
+        gaps = np.diff(counters, prepend=0).astype(np.uint16)
+        gaps[first] = counters[first] & ((1 << _BLOCK_BITS) - 1)
+        counts = np.minimum(counts, 65535).astype(np.uint16)
+        ends = [*first[1:].tolist(), len(counters)]
+        packed = [zlib.compress(gaps[a:b].tobytes() + counts[a:b].tobytes(), 1) for a, b in zip(first.tolist(), ends)]
+        n = len(blocks)
         yield pa.RecordBatch.from_arrays(
             [pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64()),
-             pa.nulls(n, pa.list_(pa.int64())), pa.array(filled, pa.int64()), pa.array(packed, pa.binary())],
+             pa.nulls(n, pa.list_(pa.int64())), pa.array(blocks, pa.int64()), pa.array(packed, pa.binary())],
             names=_PROFILE_NAMES,
         )
 
@@ -108,8 +112,9 @@ def _add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals: dict[int, np.ndarray] = {}
     for batch in batches:
         for block, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
-            part = np.frombuffer(zlib.decompress(counts.as_py()), np.uint16)
-            totals[block] = totals.get(block, 0) + part.astype(np.int64)
+            gaps, part = np.frombuffer(zlib.decompress(counts.as_py()), np.uint16).reshape(2, -1)
+            total = totals.setdefault(block, np.zeros(1 << _BLOCK_BITS, np.int64))
+            total[np.cumsum(gaps, dtype=np.int64)] += part
     levels = [np.minimum(np.ceil(8 * np.log2(np.maximum(t, 1))), 255).astype(np.uint8).tobytes() for t in totals.values()]
     yield pa.RecordBatch.from_arrays([pa.array(list(totals), pa.int64()), pa.array(levels, pa.binary())], names=["block", "levels"])
 
@@ -161,6 +166,11 @@ def _room(n: Column, i: Column, m: Column, j: Column, percent: int) -> Column:
     return overlap * (100 + percent) >= (n + m) * percent
 
 
+def _size_block(n: Column, percent: int) -> Column:
+    """Number of a size range; similar sets lie in the same or in neighbouring ones."""
+    return F.floor(F.log(F.greatest(n, F.lit(1))) / float(1.0001 * np.log(100 / percent))).cast("int")
+
+
 def _verified(spark: SparkSession, docs: DataFrame, sets: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
     """Those of ``pairs`` (x, y set keys) that link, as (a, b) representatives' ids."""
     side = lambda s: sets.select(F.col("key").alias(s), F.col("rep").alias(f"rep_{s}"), F.col("n").alias(f"n_{s}"), F.col("bitmap").alias(f"map_{s}"))
@@ -185,7 +195,7 @@ def _verified(spark: SparkSession, docs: DataFrame, sets: DataFrame, pairs: Data
     )
 
 
-def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, counter_bits: int = COUNTER_BITS) -> DataFrame:
+def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id.
 
     Documents link when ``100 * |x & y| >= percent * |x | y|`` over their sets
@@ -196,6 +206,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, counter_
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    letters = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    counter_bits = min(MOST_COUNTERS, max(LEAST_COUNTERS, (letters // 6).bit_length()))
     profiles = checkpoint(docs.mapInArrow(_profiles(width, counter_bits), _PROFILE_SCHEMA))
     each = profiles.where("block is null").select("doc_id", "n", F.col("hi").alias("key"), "lo", "bitmap")
     # The index knows a set by half of its digest. Should two sets ever share it, both become candidates.
@@ -203,7 +215,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, counter_
 
     blocks = profiles.where("block is not null").select("block", "counts").repartition("block")
     levels = np.zeros(1 << counter_bits, np.uint8)
-    size = 1 << min(counter_bits, _BLOCK_BITS)
+    size = 1 << _BLOCK_BITS
     # A fixed number of bytes, however large the corpus is.
     for block, part in blocks.mapInArrow(_add_blocks, "block long, levels binary").toLocalIterator():
         levels[block * size : (block + 1) * size] = np.frombuffer(part, np.uint8)
@@ -225,11 +237,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, counter_
         led.join(known.select("key", "class"), "key")
         .join(known.select(F.col("key").alias("lead_key"), F.col("class").alias("lead_class")), F.col("lead.key") == F.col("lead_key"))
         .select("token", "key", "n", "place", "class", (F.col("class") != F.col("lead_class")).alias("outside"),
-                F.floor(F.log(F.col("n")) / float(1.0001 * np.log(100 / percent))).cast("int").alias("size_block"))
+                _size_block(F.col("n"), percent).alias("size_block"))
     )
     entry = checkpoint(entry)
+    # The later a shingle stands in a set, the smaller its partners must be.
+    largest = _size_block((F.col("n") - F.col("place")) * ((100 + percent) / percent) - F.col("n") + 1, percent)
     outsiders = entry.where("outside").select(
-        "token", F.explode(F.array(*[F.col("size_block") + k for k in (-1, 0, 1)])).alias("size_block"),
+        "token", F.explode(F.sequence(F.col("size_block") - 1, F.greatest(F.col("size_block") - 1, F.least(F.col("size_block") + 1, largest)))).alias("size_block"),
         F.col("key").alias("key_o"), F.col("n").alias("n_o"), F.col("place").alias("place_o"), F.col("class").alias("class_o"),
     )
     rest = outsiders.join(entry, ["token", "size_block"]).where(F.col("class") != F.col("class_o"))
