@@ -20,6 +20,7 @@ QUERY_BLOCK = 4096
 CANDIDATE_BLOCK = 8192
 SEGMENTS = (4, 16)
 _EXACT = 2.0**53
+_TOP = 2**63 - 1
 
 
 def _outline(vectors: np.ndarray, segments: int) -> np.ndarray:
@@ -48,7 +49,7 @@ def best_in_block(query_ids, queries, ids, vectors, k: int) -> tuple[np.ndarray,
             may = limit * (1 + 1e-9) + 1 >= least[q]
             q, c = q[may], c[may]
         if not exact:
-            score = np.array([sum(int(x) * int(y) for x, y in zip(queries[i], vectors[at + j])) for i, j in zip(q, c)], object)
+            score = np.array([max(-_TOP, min(_TOP, sum(int(x) * int(y) for x, y in zip(queries[i], vectors[at + j])))) for i, j in zip(q, c)], object)
         elif len(q) * 8 > len(queries) * 1024:
             score = (queries @ vectors[part].T)[q, c].astype(np.int64)
         else:
@@ -68,8 +69,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, query_block: in
     """(query_id, rank, vec_id, score): the ``k`` rows of ``vectors`` with the largest inner product for each query.
 
     Both frames have vec_id and ``vector`` (array of long). A query never finds its own id. Only
-    vectors of equal length meet; NULL and empty ones meet nobody. Products beyond 64 bits are
-    ranked exactly and shown as the nearest 64-bit value.
+    vectors of equal length meet; NULL and empty ones meet nobody. Products beyond 64 bits
+    count as the nearest 64-bit value.
     """
     known = lambda df: df.select("vec_id", "vector", F.size("vector").alias("length")).where("vec_id is not null and size(vector) > 0")
     vectors, queries = known(vectors), known(queries)
@@ -84,8 +85,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 10, query_block: in
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
         stack = lambda frame: np.stack(frame["vector"].to_numpy()).astype(float)
         q, v, s = best_in_block(asked["vec_id"].to_numpy(), stack(asked), there["vec_id"].to_numpy(), stack(there), k)
-        top = 2**63 - 1
-        return pd.DataFrame({"query_id": q, "vec_id": v, "score": s if s.dtype != object else [max(-top, min(top, x)) for x in s]})
+        return pd.DataFrame({"query_id": q, "vec_id": v, "score": s.astype("int64")})
 
     keys = ["length", "row", "column"]
     found = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(search, "query_id long, vec_id long, score long")

@@ -198,7 +198,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, rows: int = 4000, support:
         sums = [F.sum(c).alias(c) for c in ("toxic_docs", "toxic_share", "clean_docs", "clean_share")]
         counts = (
             texts.mapInPandas(_count_terms, "term string, toxic_docs double, toxic_share double, clean_docs double, clean_share double")
-            .groupBy("term").agg(*sums).where(f"toxic_docs >= {support} or clean_docs >= {support}").where("toxic_docs > 0")
+            .groupBy("term").agg(*sums).where(f"toxic_docs >= {support} or clean_docs >= {support}").where("toxic_docs > 0 or endswith(term, ' ')")
         )
         terms = _choose(counts.toPandas(), toxic, max(clean, 1), support)
         lexicon = Lexicon(terms | {f" {' '.join(fold(e))} ": 0.0 for e in exceptions})
