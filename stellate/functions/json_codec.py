@@ -59,6 +59,13 @@ _PARSE_OPTIONS = {
 }
 
 
+def _plain_number(value: Column, text: Column, name: str) -> Column:
+    """``text`` of the member ``name``, with bare numbers that were read in scientific notation written out."""
+    exact = F.from_json(value, T.StructType([T.StructField(name, T.DecimalType(38, 10))]))[name].cast("string")
+    bare = text.rlike(r"^-?[0-9.]+E-?[0-9]+\z") & value.rlike(rf'"{name}"\s*:\s*-?[0-9]')
+    return F.when(bare, exact).otherwise(text)
+
+
 def decode(df: DataFrame, value: str, fields: Sequence[tuple[str, T.DataType]], keep: Sequence[str]) -> DataFrame:
     """Decode ``value`` into typed ``fields``; add ``reject_reason`` (NULL when the message is good).
 
@@ -67,17 +74,18 @@ def decode(df: DataFrame, value: str, fields: Sequence[tuple[str, T.DataType]],
     are ignored. A NULL value, text that is not one JSON object, or a
     numeric member that does not convert makes the reason non-NULL.
     """
-    parsed = df.select(*keep, F.col(value).alias("_value"), F.from_json(F.col(value), _text_schema(fields), _PARSE_OPTIONS).alias("_j"))
-    is_object = (
-        F.col("_value").isNotNull()
-        & F.col("_j").isNotNull()
-        & F.col(f"_j.{CORRUPT}").isNull()
-        & F.col("_value").rlike(r"\}\s*\z")
+    # Read as the only element of an array: the parser stops after a first object, but not inside an array.
+    listed = F.from_json(F.concat(F.lit("["), F.col(value), F.lit("]")), T.ArrayType(_text_schema(fields)), _PARSE_OPTIONS)
+    parsed = df.select(*keep, F.col(value).alias("_value"), listed.alias("_list")).withColumn("_j", F.get("_list", F.lit(0)))
+    is_object = F.coalesce(
+        (F.size("_list") == 1) & F.col("_j").isNotNull() & F.col(f"_j.{CORRUPT}").isNull() & F.col("_value").rlike(r"\A\s*\{"), F.lit(False)
     )
     typed = {}
     failures = []
     for name, dtype in fields:
         text = F.col(f"_j.{name}")
+        if isinstance(dtype, T.DecimalType):
+            text = _plain_number(F.col("_value"), text, name)
         converted = convert(text, dtype)
         typed[name] = converted
         if not isinstance(dtype, T.StringType):

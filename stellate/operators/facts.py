@@ -128,7 +128,9 @@ def join_fanout(sales: DataFrame, dims: Sequence[tuple[DimensionSpec, DataFrame]
             natural_key_matches(dim, spec).withColumnRenamed("_matches", name),
             bound=dim.select(spec.dim_natural_key, spec.key),
         )
-        out = out.join(side, F.col(spec.natural_key) == F.col("_nk"), "left").drop("_nk")
+        # The second condition makes both sides exchange rows for the join, so that a frequent name can be split.
+        same = (F.col(spec.natural_key) == F.col("_nk")) & (F.length(spec.natural_key) == F.length("_nk"))
+        out = out.join(side, same, "left").drop("_nk")
         factors.append(F.coalesce(F.col(name), F.lit(0)).cast("long"))
     fact_rows = reduce(lambda a, b: a * b, factors)
     return out.withColumn("fact_rows", fact_rows).drop(*[f"_m_{spec.key}" for spec, _ in dims])

@@ -234,7 +234,7 @@ def fact_profile_compare(spark: SparkSession, folder: str) -> DataFrame:
     lookup = write_and_read(lookup_fact(staging, batch_dims, F.col(SALE_POSITION)), output(spark, job, "fact_lookup"))
     counted = join_fanout(staging, join_dims)
     joined = counted.agg(
-        F.sum("fact_rows").cast("long").alias("fact_rows"),
+        F.coalesce(F.sum("fact_rows"), F.lit(0)).cast("long").alias("fact_rows"),
         F.sum(F.col("sale_total_price") * F.col("fact_rows")).cast("double").alias("revenue"),
     ).select(F.lit("join").alias("variant"), "fact_rows", "revenue")
     looked = lookup.agg(

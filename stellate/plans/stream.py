@@ -1,22 +1,23 @@
 """Stream jobs on the sale topic: decoding, the five dimension tables, the raw fact,
 the email guard, the full fan-out and a restart from its checkpoint.
 
-Each job run publishes the ``sale_messages`` table into a fresh file topic
-of ordered segments and consumes it with a Structured Streaming query
-(``availableNow``), one segment per micro-batch. Tables, topic and
+Each job run publishes the ``sale_messages`` table segment by segment into a
+fresh file topic. A Structured Streaming query (``availableNow``) consumes every
+segment whole, as one micro-batch, before the next is published. Tables, topic and
 checkpoint live together in one run folder under the warehouse root.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from ..session import job_folder
 from ..sources.tables import read_table
-from ..sources.topic import publish_segments
+from ..sources.topic import publish, segment_ranges
 from ..streaming.fanout import (
     DECODED,
     MESSAGE_REJECTS,
@@ -33,18 +34,22 @@ SEGMENTS = 4
 FANOUT_TABLES = [t.name for t in STREAM_TABLES] + [MESSAGE_REJECTS, UNIQUE_REJECTS]
 
 
-def _new_run(spark: SparkSession, folder: str, job: str) -> tuple[str, str]:
-    """A fresh run folder holding the topic published from ``sale_messages``; returns (run, topic)."""
-    run = f"{job_folder(spark, job)}/run-{uuid.uuid4().hex}"
-    topic = f"{run}/topic"
-    publish_segments(read_table(spark, folder, "sale_messages"), topic, SEGMENTS)
-    return run, topic
+def _new_run(spark: SparkSession, job: str) -> str:
+    """A fresh folder for one run's topic, checkpoint and tables."""
+    return f"{job_folder(spark, job)}/run-{uuid.uuid4().hex}"
+
+
+def consume_segments(spark: SparkSession, messages: DataFrame, run: str, sink: Callable[[DataFrame, int], None]) -> None:
+    """Publish ``messages`` to the run's topic in segments, each consumed before the next is published."""
+    for part in segment_ranges(messages, SEGMENTS):
+        publish(part, f"{run}/topic", "msg_offset")
+        run_fanout(spark, f"{run}/topic", f"{run}/tables", f"{run}/checkpoint", sink)
 
 
 def _consume(spark: SparkSession, folder: str, job: str, tables: list[str] | None, keep_decoded: bool = False) -> str:
-    run, topic = _new_run(spark, folder, job)
+    run = _new_run(spark, job)
     root = f"{run}/tables"
-    run_fanout(spark, topic, root, f"{run}/checkpoint", FanoutSink(root, tables, keep_decoded=keep_decoded))
+    consume_segments(spark, read_table(spark, folder, "sale_messages"), run, FanoutSink(root, tables, keep_decoded=keep_decoded))
     return root
 
 
@@ -103,6 +108,9 @@ def stream_star_fanout(spark: SparkSession, folder: str) -> DataFrame:
     return _counts(spark, _consume(spark, folder, "stream_star_fanout", None))
 
 
+_STOPPED = "stopped in the middle of micro-batch"
+
+
 class _StopsMidBatch:
     """Runs the fan-out but stops at ``batch`` after writing only the first sinks, as a crash would."""
 
@@ -114,7 +122,7 @@ class _StopsMidBatch:
     def __call__(self, df: DataFrame, batch_id: int) -> None:
         if batch_id == self.batch:
             self.partial(df, batch_id)
-            raise RuntimeError(f"stopped in the middle of micro-batch {batch_id}")
+            raise RuntimeError(f"{_STOPPED} {batch_id}")
         self.full(df, batch_id)
 
 
@@ -124,14 +132,22 @@ def stream_restart_resume(spark: SparkSession, folder: str, stop_at: int = 2) ->
     The stopped batch is delivered again on restart and replaces its own
     partial output, so the tables equal those of an uninterrupted run.
     """
-    run, topic = _new_run(spark, folder, "stream_restart_resume")
-    root, checkpoint = f"{run}/tables", f"{run}/checkpoint"
-    try:
-        run_fanout(spark, topic, root, checkpoint, _StopsMidBatch(root, stop_at))
-    except StreamingQueryException:
-        pass
-    run_fanout(spark, topic, root, checkpoint, FanoutSink(root))
-    return _counts(spark, root)
+    return _counts(spark, restarted_tables(spark, read_table(spark, folder, "sale_messages"), stop_at))
+
+
+def restarted_tables(spark: SparkSession, messages: DataFrame, stop_at: int) -> str:
+    """Folder of the tables that a run stopped inside micro-batch ``stop_at`` and restarted has filled."""
+    run = _new_run(spark, "stream_restart_resume")
+    root = f"{run}/tables"
+    for part in segment_ranges(messages, SEGMENTS):
+        publish(part, f"{run}/topic", "msg_offset")
+        try:
+            run_fanout(spark, f"{run}/topic", root, f"{run}/checkpoint", _StopsMidBatch(root, stop_at))
+        except StreamingQueryException as error:
+            if _STOPPED not in str(error):
+                raise
+            run_fanout(spark, f"{run}/topic", root, f"{run}/checkpoint", FanoutSink(root))
+    return root
 
 
 # Reference SQL over the whole topic: decode, then number and guard in offset order.

@@ -5,7 +5,8 @@ Lineage is cut with reliable checkpoints in the folder named by
 storage; only a local session without it gets a fresh scratch folder.
 
 Job outputs go under the warehouse root: ``spark.stellate.warehouse.dir`` when
-set, else a ``stellate`` folder in ``spark.sql.warehouse.dir``.
+set. Only a local session may leave that out and gets a ``stellate`` folder in
+``spark.sql.warehouse.dir``.
 """
 
 from __future__ import annotations
@@ -58,10 +59,11 @@ def warehouse_root(spark: SparkSession) -> str:
     configured = spark.conf.get(WAREHOUSE_CONF, None)
     if configured:
         return configured.rstrip("/")
+    # Spark always has a warehouse folder, by default on the driver's own disk, where a cluster cannot share it.
+    if not _is_local(spark):
+        raise RuntimeError(f"set {WAREHOUSE_CONF} to a shared folder")
     base = spark.conf.get("spark.sql.warehouse.dir", None)
     if not base:
-        if not _is_local(spark):
-            raise RuntimeError(f"set {WAREHOUSE_CONF} or spark.sql.warehouse.dir to a shared folder")
         base = tempfile.mkdtemp(prefix="stellate-wh-")
     return base.rstrip("/") + "/stellate"
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.coerce import convert, failed
-from ..functions.csv_text import FIELD_PATTERN, field_values, fields, records
+from ..functions.csv_text import field_values, fields, raw_fields, records
 from ..operators.keys import dense_key
 from ..schemas import STAGING_COLUMNS, STAGING_FIELDS
 
@@ -84,7 +84,7 @@ def header_report(exports: DataFrame) -> DataFrame:
     recs = exports.select("file_name", records(F.col("body")).alias("recs"))
     expected = F.array(*[F.lit(c) for c in STAGING_COLUMNS])
     data = F.slice(F.col("recs"), 2, F.greatest(F.size("recs") - 1, F.lit(0)))
-    widths = F.transform(data, lambda r: F.size(F.regexp_extract_all(r, F.lit(FIELD_PATTERN), 1)))
+    widths = F.transform(data, lambda r: F.size(raw_fields(r)))
     return recs.select(
         "file_name",
         F.coalesce((F.size("recs") > 0) & (field_values(F.get(F.col("recs"), 0)) == expected), F.lit(False)).alias("header_ok"),

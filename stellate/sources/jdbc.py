@@ -55,4 +55,5 @@ def write_throttled(
 ) -> None:
     """Replace the table through at most ``writers`` concurrent connections."""
     options = {**properties, "batchsize": str(batch_size), "numPartitions": str(writers), "truncate": "true"}
-    df.coalesce(writers).write.jdbc(url, table, mode="overwrite", properties=options)
+    # A shuffle keeps the work before it spread out; merging partitions would pull it into the writers.
+    df.repartition(writers).write.jdbc(url, table, mode="overwrite", properties=options)

@@ -9,6 +9,7 @@ order they were written. Messages carry no key.
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -39,18 +40,23 @@ def publish(messages: DataFrame, topic: str, order: str) -> None:
     messages.repartitionByRange(F.col(order)).sortWithinPartitions(order).write.mode("append").parquet(topic)
 
 
-def publish_segments(messages: DataFrame, topic: str, segments: int, order: str = "msg_offset") -> None:
-    """Append ``messages`` to a file topic as ``segments`` consecutive ranges of ``order``, oldest first.
-
-    Each range is a separate append, so segment files are created in
-    offset order and a stream reading the topic takes them in that order.
-    """
+def segment_ranges(messages: DataFrame, segments: int, order: str = "msg_offset") -> Iterator[DataFrame]:
+    """``messages`` in ``segments`` consecutive ranges of ``order``, oldest first."""
     lo, hi = messages.agg(F.min(order), F.max(order)).first()
     if lo is None:
         return
     step = (hi - lo) // segments + 1
     for start in range(lo, hi + 1, step):
-        part = messages.where((F.col(order) >= start) & (F.col(order) < start + step))
+        yield messages.where((F.col(order) >= start) & (F.col(order) < start + step))
+
+
+def publish_segments(messages: DataFrame, topic: str, segments: int, order: str = "msg_offset") -> None:
+    """Append ``messages`` to a file topic as ``segments`` separate ranges of ``order``, oldest first.
+
+    A range may be written as several files. A consumer that needs the offsets' order takes
+    all files of a range at once, before the next range is published.
+    """
+    for part in segment_ranges(messages, segments, order):
         publish(part, topic, order)
 
 

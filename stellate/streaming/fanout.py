@@ -15,9 +15,10 @@ Exactly-once results on restart come from three rules:
 * within a batch, ids follow ``msg_offset`` and are assigned by the
   distributed ``dense_key``, so no batch is funnelled through one task.
 
-Serial ids are in ``msg_offset`` order across batches when the source
-delivers batches in offset order, as a Kafka partition or a file topic
-written segment by segment does.
+Serial ids are in ``msg_offset`` order across batches. The source must deliver
+batches in offset order, as a Kafka partition does; a file topic does if each
+segment is consumed before the next is published. Older messages that arrive
+after newer ones stop the stream with an error.
 """
 
 from __future__ import annotations
@@ -87,6 +88,7 @@ MESSAGE_REJECTS = "message_rejects"
 UNIQUE_REJECTS = "unique_rejects"
 DECODED = "messages"
 _LEDGER = "_serials"
+_OFFSETS = "_offsets"
 _ALL_ROWS = "*"
 
 
@@ -102,6 +104,10 @@ class UniqueEmailError(RuntimeError):
     """Strict mode: a stream row repeated an email that was already stored."""
 
 
+class MessageOrderError(RuntimeError):
+    """A micro-batch held messages older than those already stored."""
+
+
 def topic_stream(spark: SparkSession, topic: str, files_per_batch: int | None = None) -> DataFrame:
     """The file topic as a stream from its earliest segment."""
     reader = spark.readStream.schema(TOPIC_SCHEMA)
@@ -139,7 +145,9 @@ class FanoutSink:
     def _earlier(self, spark: SparkSession, table: str, batch_id: int) -> DataFrame | None:
         try:
             stored = spark.read.parquet(self.path(table))
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
         return stored.where(F.col("batch_id") < batch_id)
 
@@ -163,7 +171,7 @@ class FanoutSink:
         firsts = good.where(F.col(email).isNotNull()).groupBy(email).agg(F.min("msg_offset").alias("_first"))
         stored = self._earlier(spark, table.name, batch_id)
         if stored is not None:
-            seen = stored.where(F.col(email).isNotNull()).select(email).distinct()
+            seen = stored.where(F.col(email).isNotNull()).select(email)
             firsts = firsts.join(seen, email, "left_anti")
         marks = firsts.select(F.col(email).alias("_e"), F.col("_first"), F.lit(True).alias("_keep"))
         flagged = good.join(marks, (F.col(email) == F.col("_e")) & (F.col("msg_offset") == F.col("_first")), "left")
@@ -171,9 +179,21 @@ class FanoutSink:
         rejected = flagged.where(F.col(email).isNotNull() & F.col("_keep").isNull())
         return kept.drop("_e", "_first", "_keep"), rejected.drop("_e", "_first", "_keep")
 
+    def _follow_order(self, batch: DataFrame, batch_id: int) -> None:
+        """Fail if the batch holds messages from before those already stored: their ids would be out of order."""
+        low, high = batch.agg(F.min("msg_offset"), F.max("msg_offset")).first()
+        if low is None:
+            return
+        earlier = self._earlier(batch.sparkSession, _OFFSETS, batch_id)
+        last = earlier.agg(F.max("last_offset")).first()[0] if earlier is not None else None
+        if last is not None and low <= last:
+            raise MessageOrderError(f"offset {low} arrived after offset {last} was stored")
+        self._write(batch.sparkSession.createDataFrame([(high,)], "last_offset long").coalesce(1), _OFFSETS, batch_id)
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         decoded = decode_batch(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        self._follow_order(decoded, batch_id)
         self._write(
             decoded.where(F.col(REJECT_REASON).isNotNull()).select("msg_offset", F.col(REJECT_REASON).alias("reason")),
             MESSAGE_REJECTS, batch_id,
@@ -239,9 +259,12 @@ def run_fanout(
     root: str,
     checkpoint: str,
     sink: Callable[[DataFrame, int], None] | None = None,
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
-    """Consume everything now in ``topic`` through the fan-out and wait for it to finish."""
+    """Consume everything now in ``topic`` through the fan-out and wait for it to finish.
+
+    By default that is one micro-batch, so the order in which files were written does not matter.
+    """
     query = (
         topic_stream(spark, topic, files_per_batch)
         .writeStream.foreachBatch(sink or FanoutSink(root))
