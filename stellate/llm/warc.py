@@ -32,6 +32,7 @@ LEAST_SHARED = 1000
 _CHUNK = 1 << 20
 # Bytes of archive that one read covers.
 _RANGE = 8 << 20
+_MOST_TASKS = 20_000
 _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 
 
@@ -99,17 +100,18 @@ class _Records:
 
     def feed(self, data: bytes) -> Iterator[bytes]:
         self.held += data
-        while len(self.held) >= self.need:
+        at = 0
+        while len(self.held) - at >= self.need:
             if not self.need:
-                end = self.held.find(b"\r\n\r\n")
+                end = self.held.find(b"\r\n\r\n", at)
                 if end < 0:
-                    return
-                length = re.search(rb"(?i)\r\nContent-Length:\s*(\d+)", self.held[: end + 2])
-                self.need = end + 4 + int(length[1]) + 4
+                    break
+                length = re.search(rb"(?i)\r\nContent-Length:\s*(\d+)", self.held[at : end + 2])
+                self.need = end - at + 4 + int(length[1]) + 4
                 continue
-            record, self.held = bytes(self.held[: self.need]), self.held[self.need :]
-            self.need = 0
-            yield record
+            yield bytes(self.held[at : at + self.need])
+            at, self.need = at + self.need, 0
+        del self.held[:at]
 
 
 def normalise(paths: DataFrame, folder: str) -> DataFrame:
@@ -181,7 +183,9 @@ def read_archives(ranges: DataFrame, folder: str) -> DataFrame:
                 held = memoryview(held)[len(held) - len(inflate.unused_data) :] if inflate.unused_data else b""
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
 
-    return ranges.repartition(F.xxhash64("path", "offset")).mapInArrow(run, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long")
+    # The ranges are a few bytes each; without a fixed number they would be merged into one task.
+    tasks = max(1, min(ranges.count(), _MOST_TASKS))
+    return ranges.repartition(tasks, F.xxhash64("path", "offset")).mapInArrow(run, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long")
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
