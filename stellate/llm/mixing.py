@@ -92,7 +92,7 @@ def mix_sources(sizes: DataFrame, targets: DataFrame) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the mix takes of every document."""
-    sizes = read_table(spark, folder, "documents").select("doc_id", "source", word_count().alias("size"))
+    sizes = checkpoint(read_table(spark, folder, "documents").select("doc_id", "source", word_count().alias("size")))
     mixed = mix_sources(sizes, source_targets(sizes))
     return mixed.select("doc_id", "size", "source_size", "target", "taken")
 
