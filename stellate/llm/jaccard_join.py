@@ -22,6 +22,7 @@ they cannot link, or when they already share a class.
 
 from __future__ import annotations
 
+import itertools
 import zlib
 from collections.abc import Iterator
 
@@ -40,6 +41,8 @@ from .lexer import NOT_SPACE, mix, scan, shingles
 # one for each shingle, within these limits; one byte each goes to every executor.
 LEAST_COUNTERS, MOST_COUNTERS = 18, 25
 _BLOCK_BITS = 14
+# Eighths of powers of two: one task leads a shingle's list while the corpus holds the shingle 2^(96/8) = 4096 times at most.
+LONG_LIST = 96
 _BITMAP_LONGS = 16
 
 
@@ -120,10 +123,10 @@ def _add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _index(width: int, percent: int, bits: int, levels):
-    """Index entries of each text: its rarest shingles, with size and position."""
+    """Index entries of each text: its rarest shingles, with size and position. A task sends those of equal sets once."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rarity = levels.value
+        rarity, sent = levels.value, set()
         for batch in batches:
             for words in scan(batch.column(0), NOT_SPACE):
                 h, first = shingles(words, width)
@@ -133,20 +136,68 @@ def _index(width: int, percent: int, bits: int, levels):
                 token = (level.astype(np.uint64) << np.uint64(56)) | (h >> np.uint64(8))
                 for a, b in zip(first[:-1].tolist(), first[1:].tolist()):
                     token[a:b].sort()
-                length = np.where(n > 0, n - (n * percent + 99) // 100 + 1, 0)
+                fresh = np.array([k not in sent and not sent.add(k) for k in key.tolist()], bool)
+                length = np.where(fresh & (n > 0), n - (n * percent + 99) // 100 + 1, 0)
                 of = np.repeat(np.arange(len(n)), n)
                 place = np.arange(len(h)) - first[:-1][of]
                 # Level 0 means seen once in the whole corpus: such a shingle finds nobody.
                 keep = np.flatnonzero((place < length[of]) & (token >> np.uint64(56) > 0))
                 of = of[keep]
                 yield pa.RecordBatch.from_arrays(
-                    [_signed(token[keep]), _signed(key[of]), pa.array(n[of], pa.int32()), pa.array(place[keep], pa.int32())],
-                    names=["token", "key", "n", "place"],
+                    [_signed(token[keep]), _signed(key[of]), pa.array((place[keep] << 32) | n[of], pa.int64())],
+                    names=["token", "key", "at"],
                 )
 
     return run
 
 
+def _lead(long_list: int):
+    """Put every entry beside its list's first one. Entries come sorted by token and place.
+
+    Lists of a single set go, unless more of a list may lie in other tasks.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [np.zeros(0, np.int64)] * 3
+        for batch in itertools.chain(batches, [None]):
+            token, key, at = held if batch is None else (np.concatenate([h, c.to_numpy()]) for h, c in zip(held, batch.columns))
+            starts = np.flatnonzero(np.concatenate(([True], token[1:] != token[:-1]))) if len(token) else np.zeros(0, np.int64)
+            # The last list may go on in the next batch.
+            end = len(token) if batch is None or not len(token) else starts[-1]
+            held = [token[end:], key[end:], at[end:]]
+            token, key, at, starts = token[:end], key[:end], at[:end], starts[starts < end]
+            if not end:
+                continue
+            lead = np.repeat(starts, np.diff(starts, append=end))
+            others = np.repeat(np.logical_or.reduceat(key != key[lead], starts), np.diff(starts, append=end))
+            long = (token.view(np.uint64) >> np.uint64(56)) > long_list
+            again = np.concatenate(([False], (token[1:] == token[:-1]) & (key[1:] == key[:-1])))
+            keep = np.flatnonzero((others | long) & ~again)
+            lead, low = lead[keep], (1 << 32) - 1
+            values = (token[keep], key[keep], at[keep] & low, at[keep] >> 32, key[lead], at[lead] & low, at[lead] >> 32)
+            yield pa.RecordBatch.from_arrays([pa.array(v, pa.int64()) for v in values], names=_LED)
+
+    return run
+
+
+_LED = ["token", "key", "n", "place", "lead_key", "lead_n", "lead_place"]
+
+
+def _led_entries(index: DataFrame, long_list: int) -> DataFrame:
+    """The index entries (token, key, at) of lists with two sets or more, each with its list's leader."""
+    level = F.shiftrightunsigned("token", 56)
+    pieces = F.when(level > long_list, F.pmod("key", F.pow(F.lit(2.0), (level - long_list) / 8).cast("long") + 1)).otherwise(0)
+    sorted_lists = index.repartition("token", pieces).sortWithinPartitions("token", "at", "key")
+    led = checkpoint(sorted_lists.mapInArrow(_lead(long_list), ", ".join(f"{c} long" for c in _LED)))
+    # Pieces of long lists find their common leader among those of the pieces.
+    long = led.where(level > long_list).withColumn("pad", F.col("token") % 2)
+    tops = long.groupBy("token").agg(F.min(F.struct("lead_place", "lead_n", "lead_key")).alias("lead"), F.max("key").alias("last"), F.min("key").alias("least"))
+    tops = tops.where("last <> least").select("token", "lead", (F.col("token") % 2).alias("pad"))
+    # The second key makes both sides exchange rows for the join, so that a very long list can be split.
+    joined = long.select("token", "pad", "key", "n", "place").join(tops, ["token", "pad"]).select("token", "key", "n", "place", "lead.lead_key", "lead.lead_n", "lead.lead_place")
+    return led.where(level <= long_list).unionByName(checkpoint(joined))
+
+
 def _sets(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -185,17 +236,20 @@ def _verified(spark: SparkSession, docs: DataFrame, sets: DataFrame, pairs: Data
     wanted = near.select(F.col("rep_x").alias("doc_id")).union(near.select("rep_y")).distinct()
     # While the ids are few enough to send around, the texts stay where they are.
     items = docs.select("doc_id", "text").join(small_side(wanted), "doc_id", "left_semi").mapInArrow(_sets(width), "doc_id long, items array<long>")
-    items = checkpoint(items.dropDuplicates(["doc_id"]))
+    items = checkpoint(items)
+    # Only a table that repeats ids pays for this exchange of whole sets.
+    if items.count() > wanted.count():
+        items = checkpoint(items.dropDuplicates(["doc_id"]))
     shared = F.size(F.array_intersect("items_x", "items_y"))
     return (
-        near.join(items.select(F.col("doc_id").alias("rep_x"), F.col("items").alias("items_x")), "rep_x")
+        items.select(F.col("doc_id").alias("rep_x"), F.col("items").alias("items_x")).join(small_side(near), "rep_x")
         .join(items.select(F.col("doc_id").alias("rep_y"), F.col("items").alias("items_y")), "rep_y")
         .where(shared * (100 + percent) >= (F.col("n_x") + F.col("n_y")) * percent)
         .select(F.col("rep_x").alias("a"), F.col("rep_y").alias("b"))
     )
 
 
-def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, long_list: int = LONG_LIST) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id.
 
     Documents link when ``100 * |x & y| >= percent * |x | y|`` over their sets
@@ -219,23 +273,17 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     # A fixed number of bytes, however large the corpus is.
     for block, part in blocks.mapInArrow(_add_blocks, "block long, levels binary").toLocalIterator():
         levels[block * size : (block + 1) * size] = np.frombuffer(part, np.uint8)
-    # Computed again for each use: hashing is cheaper than storing every entry.
-    index = docs.select("text").mapInArrow(
-        _index(width, percent, counter_bits, spark.sparkContext.broadcast(levels)), "token long, key long, n int, place int"
-    )
-    lists = index.groupBy("token").agg(F.min(F.struct("place", "n", "key")).alias("lead"), F.max("key").alias("last"), F.min("key").alias("least"))
-    lists = lists.where("last <> least").select("token", "lead", (F.col("token") % 2).alias("pad"))
-    # The second key makes both sides exchange rows for the join, so that a very long list can be split.
-    led = checkpoint(index.withColumn("pad", F.col("token") % 2).join(lists, ["token", "pad"]).select("token", "key", "n", "place", "lead"))
-    ahead = led.where(F.col("key") != F.col("lead.key")).where(_room(F.col("n"), F.col("place"), F.col("lead.n"), F.col("lead.place"), percent))
-    pairs = ahead.select(F.least("key", "lead.key").alias("x"), F.greatest("key", "lead.key").alias("y")).distinct()
+    index = docs.select("text").mapInArrow(_index(width, percent, counter_bits, spark.sparkContext.broadcast(levels)), "token long, key long, at long")
+    led = _led_entries(index, long_list)
+    ahead = led.where("key <> lead_key").where(_room(F.col("n"), F.col("place"), F.col("lead_n"), F.col("lead_place"), percent))
+    pairs = ahead.select(F.least("key", "lead_key").alias("x"), F.greatest("key", "lead_key").alias("y")).distinct()
     links = checkpoint(_verified(spark, docs, sets, pairs, width, percent))
     classes = components(links)
 
     known = checkpoint(sets.join(classes, F.col("rep") == F.col("node"), "left").select("key", F.coalesce("component", "rep").alias("class")))
     entry = (
         led.join(known.select("key", "class"), "key")
-        .join(known.select(F.col("key").alias("lead_key"), F.col("class").alias("lead_class")), F.col("lead.key") == F.col("lead_key"))
+        .join(known.select(F.col("key").alias("lead_key"), F.col("class").alias("lead_class")), "lead_key")
         .select("token", "key", "n", "place", "class", (F.col("class") != F.col("lead_class")).alias("outside"),
                 _size_block(F.col("n"), percent).alias("size_block"))
     )

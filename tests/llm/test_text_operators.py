@@ -43,8 +43,8 @@ def docs(spark):
     return spark.createDataFrame(rows, "doc_id long, text string, source string, n long, size string")
 
 
-@pytest.mark.parametrize("width, percent", [(3, 90), (5, 80), (2, 60)])
-def test_near_duplicates_equal_all_pairs(docs, width, percent):
+@pytest.mark.parametrize("width, percent, long_list", [(3, 90, 96), (5, 80, 8), (2, 60, 8)])
+def test_near_duplicates_equal_all_pairs(docs, width, percent, long_list):
     sets = {}
     for r in docs.collect():
         w = SPACED.findall((r.text or "").lower())
@@ -58,7 +58,7 @@ def test_near_duplicates_equal_all_pairs(docs, width, percent):
             m = min(low[a], low[b])
             changed |= low[a] != m or low[b] != m
             low[a] = low[b] = m
-    found = jaccard_join.near_duplicates(docs, width, percent).collect()
+    found = jaccard_join.near_duplicates(docs, width, percent, long_list).collect()
     assert {tuple(r) for r in found} == {(k, len(s), low[k]) for k, s in sets.items()}
 
 
