@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import checks, exports, marts, messages, star, stream, warehouse
+from .plans import checks, exports, marts, messages, reports, star, stream, warehouse
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -74,9 +74,16 @@ JOBS: dict[str, Job] = {
     "stream_unique_guard": stream.stream_unique_guard,
     "stream_star_fanout": stream.stream_star_fanout,
     "stream_restart_resume": stream.stream_restart_resume,
+    "customer_master": reports.customer_master,
+    "product_price_history": reports.product_price_history,
+    "revenue_trend": reports.revenue_trend,
+    "stream_build_exports": stream.stream_build_exports,
 }
 
 REFERENCE_SQL: dict[str, str] = {
+    "customer_master": reports.CUSTOMER_MASTER_SQL,
+    "product_price_history": reports.PRODUCT_PRICE_HISTORY_SQL,
+    "revenue_trend": reports.REVENUE_TREND_SQL,
     "dim_customer": star.DIM_CUSTOMER_SQL,
     "dim_seller": star.DIM_SELLER_SQL,
     "dim_product": star.DIM_PRODUCT_SQL,

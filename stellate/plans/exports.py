@@ -68,10 +68,8 @@ def staging_renumber(spark: SparkSession, folder: str) -> DataFrame:
     return _renumbered_staging(spark, folder, "staging_renumber")
 
 
-def csv_to_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish each export line as one JSON message named by its file's header, files in name order."""
-    job = "csv_to_messages"
-    exports = read_table(spark, folder, "csv_exports")
+def exported_messages(exports: DataFrame) -> DataFrame:
+    """(seq, file_name, line_number, value): each export line as a JSON message named by its file's header."""
     recs = exports.select("file_name", records(F.col("body")).alias("recs"))
     lines = recs.select(
         "file_name",
@@ -87,10 +85,19 @@ def csv_to_messages(spark: SparkSession, folder: str) -> DataFrame:
         F.col("pos").cast("int").alias("line_number"),
         message_value(F.col("header"), cells).alias("value"),
     )
-    numbered = dense_key(msgs, "seq", ["file_name", "line_number"])
-    topic = output(spark, job, "topic")
-    stored = write_and_read(numbered, output(spark, job, "messages"))
-    publish(stored.select("seq", "value"), topic, "seq")
+    return dense_key(msgs, "seq", ["file_name", "line_number"])
+
+
+def publish_exported(messages: DataFrame, topic: str) -> None:
+    """Append exported messages to a sale topic, with ``seq`` as their offset."""
+    publish(messages.select(F.col("seq").alias("msg_offset"), F.current_timestamp().alias("published_at"), "value"), topic, "msg_offset")
+
+
+def csv_to_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish each export line as one JSON message named by its file's header, files in name order."""
+    job = "csv_to_messages"
+    stored = write_and_read(exported_messages(read_table(spark, folder, "csv_exports")), output(spark, job, "messages"))
+    publish_exported(stored, output(spark, job, "topic"))
     return stored
 
 

@@ -16,7 +16,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from ..session import job_folder
-from ..sources.tables import read_table
+from ..sources.tables import read_table, write_and_read
 from ..sources.topic import publish, segment_ranges
 from ..streaming.fanout import (
     DECODED,
@@ -28,6 +28,7 @@ from ..streaming.fanout import (
     run_fanout,
 )
 from .common import row_counts
+from .exports import exported_messages, publish_exported
 from .messages import JSON_DECODE_SQL
 
 SEGMENTS = 4
@@ -108,6 +109,15 @@ def stream_star_fanout(spark: SparkSession, folder: str) -> DataFrame:
     return _counts(spark, _consume(spark, folder, "stream_star_fanout", None))
 
 
+def stream_build_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the CSV exports as messages, consume them into all stream tables, and count topic and tables."""
+    run = _new_run(spark, "stream_build_exports")
+    topic, root = f"{run}/topic", f"{run}/tables"
+    publish_exported(write_and_read(exported_messages(read_table(spark, folder, "csv_exports")), f"{run}/messages"), topic)
+    run_fanout(spark, topic, root, f"{run}/checkpoint")
+    return _counts(spark, root).unionByName(row_counts([("topic", spark.read.parquet(topic))]))
+
+
 _STOPPED = "stopped in the middle of micro-batch"
 
 

@@ -194,3 +194,13 @@ def test_rejected_lines_are_written_and_strict_mode_fails(spark, tmp_path):
     assert "customer_age" in rejects[0].reason
     with pytest.raises(IntegrityError):
         exports.csv_load(spark, str(folder), strict=True)
+
+
+def test_exports_reach_the_stream_tables(spark):
+    from stellate.plans.exports import csv_to_messages
+    from stellate.plans.stream import stream_build_exports
+
+    rows = {r.table_name: r.row_count for r in stream_build_exports(spark, tables_folder("odd")).collect()}
+    assert rows["topic"] == csv_to_messages(spark, tables_folder("odd")).count() > 0
+    assert rows["message_rejects"] + rows["raw_fact_sales"] == rows["topic"]
+    assert rows["dim_seller"] + rows["dim_store"] + rows["dim_supplier"] + rows["unique_rejects"] == 3 * rows["raw_fact_sales"]
