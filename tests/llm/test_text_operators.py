@@ -17,7 +17,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from stellate.llm import jaccard_join, language, licenses, mixing, nearest, packing, quality, toxicity, url_filter, warc
+from stellate.llm import jaccard_join, language, licenses, mixing, nearest, packing, quality, samples, toxicity, url_filter, warc
 
 SPACED = re.compile(r"[^\x20\x09-\x0D]+")
 ODD_TEXTS = [None, "", " \n\t", "one", "One two", "É é ß 漢字", "a\u00a0b c", "x" * 5000, "<|endoftext|> it's 12 o'clock\r\n\n  end ", "\x00 nul"]
@@ -67,6 +67,17 @@ def test_near_duplicates_of_nothing(docs):
     assert jaccard_join.near_duplicates(docs.where("doc_id < 3")).count() == 3
 
 
+@pytest.mark.parametrize("rows", [1, 40, 5000])
+def test_samples_take_the_lowest_hashes_of_each_label(spark, rows):
+    labelled = [(k, k % 3 // 2) for k in range(6000)] + [(k, 0) for k in range(0, 900, 3)] + [(None, 1), (7000, None)]
+    spark.createDataFrame(labelled, "doc_id long, good int").createOrReplaceTempView("labelled_ids")
+    chosen = samples.sample_per_label(spark.table("labelled_ids"), "good", rows)
+    ids = spark.sql("select distinct doc_id, good, xxhash64(doc_id) h from labelled_ids where doc_id + good is not null").collect()
+    expected = {(r.doc_id, r.good) for good in (0, 1) for r in sorted((r for r in ids if r.good == good), key=lambda r: r.h)[:rows]}
+    found = [tuple(r) for r in chosen.collect()]
+    assert len(found) == len(expected) and set(found) == expected
+
+
 def test_toxicity_learns_words_beginnings_and_exceptions(spark):
     # Made-up texts: "zork..." is an insult, the bare word "zorkan" is not.
     pick = random.Random(3)
