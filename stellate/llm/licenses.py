@@ -1,12 +1,13 @@
 """License notices in texts: fixed phrases and an exact containment join.
 
-A notice template is found in a line when the line holds a large enough share
-of the template's distinct words. Words are ordered by how many lines of the
-whole corpus hold them, rarest first. A line that contains enough of a template
-must hold one of the template's first few words in that order (prefix), must
-have enough words at all (length), and where its first common word stands in
-the template limits how many can follow (position). Only lines that pass all
-three are compared word by word.
+A notice template is found where a stretch of text about as long as the
+template holds a large enough share of its words in their order. Line breaks
+and punctuation do not matter, so wrapped notices are found too. Words are
+ordered by how often the whole corpus holds them, rarest first. A stretch that
+contains enough of a template must hold one of the template's first few words
+in that order (prefix), and must begin with one of the words the template can
+begin with when some are missing (position). Only stretches that pass both are
+compared word by word.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from .lexer import ALPHANUMERIC, Words, scan
+from .lexer import ALPHANUMERIC, scan
 
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 # Opening words of common public license notices.
@@ -35,20 +36,32 @@ TEMPLATES = (
     ("cc-by-sa", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
 )
 CONTAINED = 0.9
+# A notice may hold one word of its own for so many words of the template.
+_WORDS_FOR_EXTRA = 5
+# Rare words whose surroundings are compared at once.
+_PLACES = 1 << 12
 
 
 def _hashes(text: str) -> np.ndarray:
     return next(iter(scan(pa.array([text]), ALPHANUMERIC))).hashes()
 
 
-def _lines(words: Words) -> np.ndarray:
-    """A number for each word's line, different between texts."""
-    breaks = np.searchsorted(np.flatnonzero(words.data == 10), words.start)
-    return breaks + np.repeat(np.arange(len(words.first) - 1), np.diff(words.first))
+def _in_order(h: np.ndarray, of: np.ndarray, begin: np.ndarray, span: int, wanted: np.ndarray) -> np.ndarray:
+    """How many of the ``wanted`` words stand in their order in the ``span`` words from each ``begin``.
+
+    ``of`` numbers the text of each word; a stretch ends with its text.
+    """
+    best = np.zeros((len(begin), len(wanted) + 1), np.int32)
+    for k in range(span):
+        at = np.minimum(begin + k, len(h) - 1)
+        inside = (begin + k < len(h)) & (of[at] == of[begin])
+        same = (h[at][:, None] == wanted) & inside[:, None]
+        best[:, 1:] = np.maximum.accumulate(np.maximum(best[:, 1:], best[:, :-1] + same), axis=1)
+    return best[:, -1]
 
 
 def word_order(docs: DataFrame, templates=TEMPLATES) -> np.ndarray:
-    """The templates' word hashes, those in the fewest lines of the corpus first."""
+    """The templates' word hashes, the rarest in the corpus first."""
     known = np.unique(np.concatenate([_hashes(t) for _, t in templates]))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,15 +71,14 @@ def word_order(docs: DataFrame, templates=TEMPLATES) -> np.ndarray:
                 h = words.hashes()
                 at = np.minimum(np.searchsorted(known, h), len(known) - 1)
                 hit = known[at] == h
-                pairs = np.unique(_lines(words)[hit] * len(known) + at[hit])
-                total += np.bincount(pairs % len(known), minlength=len(known))
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(known))), pa.array(total)], names=["word", "lines"])
+                total += np.bincount(at[hit], minlength=len(known))
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(known))), pa.array(total)], names=["word", "places"])
 
-    rows = docs.select(F.col("text").cast("string")).mapInArrow(count, "word long, lines long").groupBy("word").agg(F.sum("lines")).collect()
-    lines = np.zeros(len(known), np.int64)
+    rows = docs.select(F.col("text").cast("string")).mapInArrow(count, "word long, places long").groupBy("word").agg(F.sum("places")).collect()
+    places = np.zeros(len(known), np.int64)
     for word, n in rows:
-        lines[word] = n
-    return known[np.lexsort((known, lines))]
+        places[word] = n
+    return known[np.lexsort((known, places))]
 
 
 def license_notices(docs: DataFrame, order: np.ndarray, phrases=PHRASES, templates=TEMPLATES, contained: float = CONTAINED) -> DataFrame:
@@ -77,32 +89,29 @@ def license_notices(docs: DataFrame, order: np.ndarray, phrases=PHRASES, templat
     largest share of a template found). NULL and wordless texts have no labels and score 0.
     """
     rank = {int(h): k for k, h in enumerate(order)}
-    sets = []
+    wholes = []
     for label, text in templates:
-        words = np.array(sorted(set(_hashes(text).tolist()), key=rank.get), np.uint64)
-        sets.append((label, words, int(np.ceil(contained * len(words) - 1e-9))))
+        words = _hashes(text)
+        need = int(np.ceil(contained * len(words) - 1e-9))
+        # With so many words missing at most, one of as many and one more must be there.
+        some = len(words) - need + 1
+        wholes.append((label, words, need, words[:some], np.array(sorted(words.tolist(), key=rank.get)[:some], np.uint64)))
     fixed = [(label, _hashes(p)) for p, label in phrases.items()]
-    # One of these must stand in a line for any template to be contained in it.
-    prefix = np.unique(np.concatenate([w[: len(w) - need + 1] for _, w, need in sets]))
+    prefix = np.unique(np.concatenate([rare for *_, rare in wholes]))
 
-    def notices(words: Words, h: np.ndarray) -> Iterator[tuple[int, str, float]]:
+    def notices(h: np.ndarray, of: np.ndarray) -> Iterator[tuple[int, str, float]]:
         at = np.minimum(np.searchsorted(prefix, h), len(prefix) - 1)
         hits = np.flatnonzero(prefix[at] == h)
-        if not len(hits):
-            return
-        lines = _lines(words)
-        for line in np.unique(lines[hits]).tolist():
-            a, b = np.searchsorted(lines, [line, line + 1])
-            block = set(h[a:b].tolist())
-            for label, wanted, need in sets:
-                if len(block) < need:
-                    continue
-                first = next((k for k, w in enumerate(wanted[: len(wanted) - need + 1].tolist()) if w in block), None)
-                if first is None or len(wanted) - first < need:
-                    continue
-                found = sum(w in block for w in wanted.tolist())
-                if found >= need:
-                    yield int(np.searchsorted(words.first, a, side="right")) - 1, label, found / len(wanted)
+        for label, wanted, need, opening, rare in wholes:
+            span = len(wanted) + len(wanted) // _WORDS_FOR_EXTRA
+            places = hits[np.isin(h[hits], rare)]
+            for k in range(0, len(places), _PLACES):
+                begin = np.unique(places[k : k + _PLACES, None] - np.arange(span))
+                begin = begin[begin >= 0]
+                begin = begin[np.isin(h[begin], opening)]
+                found = _in_order(h, of, begin, span, wanted)
+                for b in np.flatnonzero(found >= need).tolist():
+                    yield int(of[begin[b]]), label, found[b] / len(wanted)
 
     names = ["doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score"]
 
@@ -121,7 +130,7 @@ def license_notices(docs: DataFrame, order: np.ndarray, phrases=PHRASES, templat
                     for d in np.unique(of[at]).tolist():
                         base[d].add(label)
                         score[d] = 1.0
-                for d, label, share in notices(words, h):
+                for d, label, share in notices(h, of):
                     more[d].add(label)
                     score[d] = max(score[d], share)
                 at = np.sort(np.concatenate(places))

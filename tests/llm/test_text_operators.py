@@ -243,3 +243,19 @@ def test_license_phrases_and_notices(spark):
     assert found[0] == (7, 2, 1, 4, "mit", "mit") and found[1] == (2, 1, 0, 0, "mit", "mit")
     assert found[2][1:] == (0, None, None, "", "mit") and found[6] == (4, 1, 1, 1, "gpl", "gpl")
     assert found[8][4:] == ("", "cc-by-nc") and all(f[1:] == (0, None, None, "", "") for k, f in enumerate(found) if k in (3, 4, 5, 7, 9, 10))
+
+
+def _labels(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [(r.labels, r.score) for r in licenses.license_notices(docs, licenses.word_order(docs)).orderBy("doc_id").collect()]
+
+
+def test_license_notices_run_over_line_breaks(spark):
+    mit = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction"""
+    bsd = """ * Redistribution and use in source and binary forms, with or without
+ * modification, are permitted provided that the following conditions
+ * are met:"""
+    apart = ["Permission is hereby granted, free of charge, to any person", "obtaining a copy of this software and associated documentation files"]
+    assert _labels(spark, [mit, bsd, f"{bsd}\r\n\r\n{mit}", *apart]) == [("mit", 1), ("bsd", 1), ("bsd,mit", 1), ("", 0), ("", 0)]
