@@ -8,10 +8,14 @@ contains enough of a template must hold one of the template's first few words
 in that order (prefix), and must begin with one of the words the template can
 begin with when some are missing (position). Only stretches that pass both are
 compared word by word.
+
+The name of one license can begin like that of another (Attribution and
+Attribution-ShareAlike). Such a place counts for the longer name only.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,7 +27,24 @@ from ..sources.tables import read_table
 from .lexer import ALPHANUMERIC, scan
 
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
-# Opening words of common public license notices.
+# What a Creative Commons license can ask for besides attribution, and how it is spelled.
+_ELEMENTS = {
+    "nc": ("NonCommercial", "Non-Commercial"),
+    "sa": ("ShareAlike", "Share-Alike"),
+    "nd": ("NoDerivatives", "NoDerivs", "No-Derivatives", "No-Derivs"),
+}
+
+
+def _creative_commons() -> Iterator[tuple[str, str]]:
+    """The names of all attribution licenses, with their elements in any order."""
+    for elements in ((), ("nc",), ("sa",), ("nd",), ("nc", "sa"), ("nc", "nd")):
+        label = "-".join(("cc-by", *elements))
+        for order in itertools.permutations(elements):
+            for spelled in itertools.product(*(_ELEMENTS[e] for e in order)):
+                yield label, " ".join(("Creative Commons Attribution", *spelled))
+
+
+# Opening words of common public license notices, or the names that tell similar licenses apart.
 TEMPLATES = (
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
     ("mit", "Released under the MIT License"),
@@ -31,13 +52,12 @@ TEMPLATES = (
     ("gpl", "This work is licensed under the GNU General Public License"),
     ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License"),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
-    ("cc-by-nc", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
-    ("cc-by-sa", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
+    ("cc-by-nc", "CC BY-NC"),
+    *_creative_commons(),
 )
 CONTAINED = 0.9
 # A notice may hold one word of its own for so many words of the template.
-_WORDS_FOR_EXTRA = 5
+_WORDS_FOR_EXTRA = 8
 # Rare words whose surroundings are compared at once.
 _PLACES = 1 << 12
 
@@ -96,22 +116,32 @@ def license_notices(docs: DataFrame, order: np.ndarray, phrases=PHRASES, templat
         # With so many words missing at most, one of as many and one more must be there.
         some = len(words) - need + 1
         wholes.append((label, words, need, words[:some], np.array(sorted(words.tolist(), key=rank.get)[:some], np.uint64)))
+    # The label with the most parts first: cc-by-nc-sa takes its places from cc-by-nc and cc-by.
+    wholes.sort(key=lambda whole: -whole[0].count("-"))
+    parts = {label: set(label.split("-")) for label, _ in templates}
     fixed = [(label, _hashes(p)) for p, label in phrases.items()]
     prefix = np.unique(np.concatenate([rare for *_, rare in wholes]))
 
     def notices(h: np.ndarray, of: np.ndarray) -> Iterator[tuple[int, str, float]]:
         at = np.minimum(np.searchsorted(prefix, h), len(prefix) - 1)
         hits = np.flatnonzero(prefix[at] == h)
+        taken = {label: [] for label in parts}
         for label, wanted, need, opening, rare in wholes:
             span = len(wanted) + len(wanted) // _WORDS_FOR_EXTRA
             places = hits[np.isin(h[hits], rare)]
+            if not len(places):
+                continue
+            others = np.concatenate([np.zeros(0, np.int64), *(t for other in parts if parts[other] > parts[label] for t in taken[other])])
             for k in range(0, len(places), _PLACES):
                 begin = np.unique(places[k : k + _PLACES, None] - np.arange(span))
                 begin = begin[begin >= 0]
                 begin = begin[np.isin(h[begin], opening)]
                 found = _in_order(h, of, begin, span, wanted)
-                for b in np.flatnonzero(found >= need).tolist():
-                    yield int(of[begin[b]]), label, found[b] / len(wanted)
+                whole = (found >= need) & ~np.isin(begin + len(wanted) - 1, others)
+                begin, found = begin[whole], found[whole]
+                taken[label].append((begin[:, None] + np.arange(len(wanted))).ravel())
+                for text, n in zip(of[begin].tolist(), found.tolist()):
+                    yield text, label, n / len(wanted)
 
     names = ["doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score"]
 

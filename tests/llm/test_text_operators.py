@@ -259,3 +259,15 @@ in the Software without restriction"""
  * are met:"""
     apart = ["Permission is hereby granted, free of charge, to any person", "obtaining a copy of this software and associated documentation files"]
     assert _labels(spark, [mit, bsd, f"{bsd}\r\n\r\n{mit}", *apart]) == [("mit", 1), ("bsd", 1), ("bsd,mit", 1), ("", 0), ("", 0)]
+
+
+def test_similar_licenses_are_told_apart(spark):
+    notice = "This work is licensed under a Creative Commons {} 4.0 International License."
+    names = {
+        "Attribution": "cc-by", "Attribution-NonCommercial": "cc-by-nc", "Attribution-ShareAlike": "cc-by-sa", "Attribution-NoDerivatives": "cc-by-nd",
+        "Attribution-Non-Commercial-\nShare Alike": "cc-by-nc-sa", "Attribution-NoDerivs-NonCommercial": "cc-by-nc-nd",
+    }
+    prose = ["MIT researchers released the data under a license", "This work is under way: a creative international team licensed non-commercial use with attribution"]
+    both = notice.format("Attribution") + notice.format("Attribution-ShareAlike")
+    found = _labels(spark, [*(notice.format(n) for n in names), both, *prose])
+    assert [labels for labels, _ in found] == [*names.values(), "cc-by,cc-by-sa", "", ""]
