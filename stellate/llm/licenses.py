@@ -42,6 +42,16 @@ def _creative_commons() -> Iterator[tuple[str, str]]:
         for order in itertools.permutations(elements):
             for spelled in itertools.product(*(_ELEMENTS[e] for e in order)):
                 yield label, " ".join(("Creative Commons Attribution", *spelled))
+            short = "-".join(("BY", *order))
+            yield label, f"creativecommons.org/licenses/{short}"
+            # "CC by" and "Creative Commons by" alone are ordinary words; they need a version or a license beside them.
+            after = ("",) if elements else (" 1.0", " 2.0", " 2.5", " 3.0", " 4.0", " license")
+            for name, end in itertools.product(("CC", "Creative Commons"), after):
+                yield label, f"{name} {short}{end}"
+    for before in ("licensed under", "licensed under a", "licensed under the", "license:"):
+        yield "cc-by", f"{before} CC BY"
+    for name in ("CC0 1.0", "under CC0", "CC0 license", "Creative Commons Zero", "creativecommons.org/publicdomain/zero"):
+        yield "cc0", name
 
 
 # Opening words of common public license notices, or the names that tell similar licenses apart.
@@ -52,8 +62,32 @@ TEMPLATES = (
     ("gpl", "This work is licensed under the GNU General Public License"),
     ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License"),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
-    ("cc-by-nc", "CC BY-NC"),
     *_creative_commons(),
+    ("mit", "Licensed under MIT"),
+    ("apache", "Licensed under Apache 2.0"),
+    ("gpl", "GNU GPL"),
+    ("lgpl", "GNU Lesser General Public License"),
+    ("lgpl", "GNU Library General Public License"),
+    ("lgpl", "GNU LGPL"),
+    ("agpl", "GNU Affero General Public License"),
+    ("agpl", "GNU AGPL"),
+    ("gfdl", "GNU Free Documentation License"),
+    ("bsd", "BSD License"),
+    ("bsd", "BSD-style license"),
+    ("bsd", "BSD 2-Clause"),
+    ("bsd", "BSD 3-Clause"),
+    ("bsd", "2-Clause BSD"),
+    ("bsd", "3-Clause BSD"),
+    ("mpl", "Mozilla Public License"),
+    ("epl", "Eclipse Public License"),
+    ("eupl", "European Union Public Licence"),
+    ("isc", "ISC License"),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
+    ("boost", "Boost Software License"),
+    ("zlib", "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for any damages arising from the use of this software"),
+    ("unlicense", "This is free and unencumbered software released into the public domain"),
+    ("ofl", "SIL Open Font License"),
+    ("odbl", "Open Database License"),
 )
 CONTAINED = 0.9
 # A notice may hold one word of its own for so many words of the template.

@@ -271,3 +271,13 @@ def test_similar_licenses_are_told_apart(spark):
     both = notice.format("Attribution") + notice.format("Attribution-ShareAlike")
     found = _labels(spark, [*(notice.format(n) for n in names), both, *prose])
     assert [labels for labels, _ in found] == [*names.values(), "cc-by,cc-by-sa", "", ""]
+
+
+def test_short_names_and_other_common_licenses(spark):
+    notices = {
+        "Licensed under CC BY-SA 4.0": "cc-by-sa", "Licensed under CC BY 4.0.": "cc-by", "licensed under a CC-BY license": "cc-by", "(CC BY-NC-ND)": "cc-by-nc-nd",
+        "Licensed under CC BY-NC-SA 3.0": "cc-by-nc-sa", "https://creativecommons.org/licenses/by-nd/4.0/": "cc-by-nd", "Released under CC0": "cc0",
+        "subject to the terms of the Mozilla Public\nLicense, v. 2.0": "mpl", "the 3-Clause BSD License": "bsd", "GNU Lesser General Public License": "gpl,lgpl",
+        "Send it in CC by mail": "", "Pictures from Creative Commons by default": "", "the public license of a boost": "",
+    }
+    assert [labels for labels, _ in _labels(spark, list(notices))] == list(notices.values())
