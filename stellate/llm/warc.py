@@ -30,6 +30,8 @@ from ..sources.tables import read_table
 # Equal payloads of fewer bytes are stored again; a reference would save nothing.
 LEAST_SHARED = 1000
 _CHUNK = 1 << 20
+# Compressed bytes inflated at once. What follows a gzip member is copied, so this stays small for archives of many short ones.
+_PIECE = 1 << 14
 # Bytes of archive that one read covers.
 _RANGE = 8 << 20
 _MOST_TASKS = 20_000
@@ -92,6 +94,27 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     return checkpoint(pages.select("page_id", "url", "payload", "refers_to").mapInArrow(run, "path string"))
 
 
+def _inflated(data: pa.NativeFile, name: str) -> Iterator[bytes]:
+    """The content of all gzip members of a file, in parts."""
+    inflate = None
+    while chunk := data.read(_CHUNK):
+        for k in range(0, len(chunk), _PIECE):
+            piece = chunk[k : k + _PIECE]
+            while piece:
+                if inflate is None:
+                    # Zeros may fill up the space behind a member.
+                    piece = piece.lstrip(b"\0")
+                    if not piece:
+                        break
+                    inflate = zlib.decompressobj(wbits=31)
+                yield inflate.decompress(piece, _CHUNK)
+                piece = inflate.unconsumed_tail
+                if inflate.eof:
+                    piece, inflate = inflate.unused_data, None
+    if inflate is not None:
+        raise ValueError(f"{name} ends inside a gzip member")
+
+
 class _Records:
     """Splits inflated archive bytes into whole records as they come."""
 
@@ -115,8 +138,9 @@ class _Records:
 
 
 def normalise(paths: DataFrame, folder: str) -> DataFrame:
-    """Rewrite whole-file gzip archives with a gzip member for each record.
+    """Rewrite gzip archives, of one member or of many, with a gzip member for each record.
 
+    An archive that ends inside a member or a record is an error.
     Beside every archive goes ``<archive>.idx``, a line for each record with its offset, length
     and id. Returns (path, offset, length): ranges of whole members that cover all archives.
     """
@@ -125,23 +149,23 @@ def normalise(paths: DataFrame, folder: str) -> DataFrame:
         store, _ = _store(folder)
         for source in (p for batch in batches for p in batch.column(0).to_pylist()):
             path = re.sub(r"\.warc\.gz$", "", source) + f"-{uuid.uuid4().hex[:8]}.members.warc.gz"
-            at, began, ranges, records, inflate = 0, 0, [], _Records(), zlib.decompressobj(wbits=31)
+            at, began, ranges, records = 0, 0, [], _Records()
             with (
                 store.open_input_stream(source, compression=None) as data, store.open_output_stream(path, compression=None) as out,
                 store.open_output_stream(f"{path}.idx", compression=None) as index,
             ):
-                while chunk := data.read(_CHUNK):
-                    while chunk:
-                        for record in records.feed(inflate.decompress(chunk, _CHUNK)):
-                            pack = zlib.compressobj(1, wbits=31)
-                            member = pack.compress(record) + pack.flush()
-                            out.write(member)
-                            index.write(b"%d %d %s\n" % (at, len(member), re.search(rb"WARC-Record-ID: (\S+)", record)[1]))
-                            at += len(member)
-                            if at - began >= _RANGE:
-                                ranges.append((path, began, at - began))
-                                began = at
-                        chunk = inflate.unconsumed_tail
+                for part in _inflated(data, source):
+                    for record in records.feed(part):
+                        pack = zlib.compressobj(1, wbits=31)
+                        member = pack.compress(record) + pack.flush()
+                        out.write(member)
+                        index.write(b"%d %d %s\n" % (at, len(member), re.search(rb"WARC-Record-ID: (\S+)", record)[1]))
+                        at += len(member)
+                        if at - began >= _RANGE:
+                            ranges.append((path, began, at - began))
+                            began = at
+                if records.held:
+                    raise ValueError(f"{source} ends inside a record")
             if at > began:
                 ranges.append((path, began, at - began))
             columns = zip(*ranges) if ranges else ((), (), ())

@@ -7,6 +7,7 @@ that the operators use themselves.
 from __future__ import annotations
 
 import collections
+import gzip
 import itertools
 import os
 import random
@@ -235,6 +236,23 @@ def test_archives_round_trip(spark, tmp_path):
     assert len(index) == len(pages)
 
 
+def test_archives_of_many_members_keep_all_records(spark, tmp_path):
+    records = [warc._record(k, "u", b"x" * k, None, "2020-01-01T00:00:00Z") for k in range(300)]
+    joined = gzip.compress(b"".join(records[:9])) + b"\0" * 9 + b"".join(gzip.compress(r) for r in records[9:])
+
+    def normalised(name, data):
+        (tmp_path / name).write_bytes(data)
+        return warc.normalise(spark.createDataFrame([(str(tmp_path / name),)], "path string"), str(tmp_path))
+
+    found = warc.read_archives(normalised("joined.warc.gz", joined), str(tmp_path)).collect()
+    assert sorted((r.page_id, r.payload_bytes) for r in found) == [(k, k) for k in range(300)]
+    # Archives cut off on purpose.
+    with pytest.raises(Exception, match="ends inside a gzip member"):
+        normalised("member.warc.gz", joined[:-3])
+    with pytest.raises(Exception, match="ends inside a record"):
+        normalised("record.warc.gz", joined + gzip.compress(records[0][:-3]))
+
+
 def test_license_phrases_and_notices(spark):
     texts = ["The MIT License, and mit license again", "mit\nlicense", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the X)",
              "permission granted", None, "", "GNU General Public License", "commit license", "Licensed under CC BY-NC 4.0.", "general public", "license"]
