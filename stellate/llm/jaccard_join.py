@@ -314,8 +314,15 @@ def copy_classes(spark: SparkSession, folder: str) -> DataFrame:
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents without repeats: of each near-duplicate class, the one with the smallest doc_id stays.
 
-    Documents without words are not compared and stay, as do rows without a doc_id.
+    Of rows that repeat a doc_id, one stays. Documents without words are not compared and stay,
+    as do rows without a doc_id.
     """
-    classes = near_duplicates(docs)
-    repeats = classes.where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(repeats, "doc_id", "left_anti").select(docs.columns)
+    ids = near_duplicates(docs).where("doc_id is not null").groupBy("doc_id").agg(F.min("component_id").alias("component_id"), F.count("*").alias("n"))
+    ids = checkpoint(ids.where("component_id <> doc_id or n > 1"))
+    kept = docs.join(ids.where("component_id <> doc_id"), "doc_id", "left_anti").select(docs.columns)
+    again = ids.where("component_id = doc_id").select("doc_id")
+    if again.isEmpty():
+        return kept
+    # Only the rows that repeat an id are exchanged to keep one of each.
+    one = kept.join(again, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])
+    return kept.join(again, "doc_id", "left_anti").select(docs.columns).unionByName(one)

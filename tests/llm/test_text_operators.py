@@ -68,6 +68,15 @@ def test_near_duplicates_of_nothing(docs):
     assert jaccard_join.near_duplicates(docs.where("doc_id < 3")).count() == 3
 
 
+def test_one_of_each_keeps_one_of_repeated_rows(spark):
+    text = "one two three four five six seven"
+    rows = [(1, text), (1, text), (2, text), (2, text), (3, "something else"), (4, None), (4, None), (None, text), (None, text)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = jaccard_join.one_of_each(spark, docs, "").collect()
+    assert collections.Counter(map(tuple, found)) == {(1, text): 1, (3, "something else"): 1, (4, None): 1, (None, text): 2}
+    assert jaccard_join.one_of_each(spark, docs.where("doc_id = 3"), "").count() == 1
+
+
 @pytest.mark.parametrize("rows", [1, 40, 5000])
 def test_samples_take_the_lowest_hashes_of_each_label(spark, rows):
     labelled = [(k, k % 3 // 2) for k in range(6000)] + [(k, 0) for k in range(0, 900, 3)] + [(None, 1), (7000, None)]
