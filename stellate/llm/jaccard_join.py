@@ -140,8 +140,7 @@ def _index(width: int, percent: int, bits: int, levels):
                 length = np.where(fresh & (n > 0), n - (n * percent + 99) // 100 + 1, 0)
                 of = np.repeat(np.arange(len(n)), n)
                 place = np.arange(len(h)) - first[:-1][of]
-                # Level 0 means seen once in the whole corpus: such a shingle finds nobody.
-                keep = np.flatnonzero((place < length[of]) & (token >> np.uint64(56) > 0))
+                keep = np.flatnonzero(place < length[of])
                 of = of[keep]
                 yield pa.RecordBatch.from_arrays(
                     [_signed(token[keep]), _signed(key[of]), pa.array((place[keep] << 32) | n[of], pa.int64())],
