@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -17,6 +18,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import tiktoken
+import tokenizers
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +31,9 @@ OPEN_SEQUENCES = 512
 # Pieces that one task packs; each task leaves its open sequences partly filled.
 PIECES_PER_TASK = 250_000
 
+# The fast encoder fails on about a million white-space characters in a row; texts with this many take the slow one.
+LONG_SPACE = re.compile(r"\s{50000}")
+
 # How byte-level vocabularies of this kind split text before merging bytes.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -51,6 +56,18 @@ def encoder(tokenizer_file: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(os.path.basename(tokenizer_file), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
 
 
+@lru_cache(maxsize=2)
+def _slow_encoder(tokenizer_file: str) -> tokenizers.Tokenizer:
+    return tokenizers.Tokenizer.from_file(tokenizer_file)
+
+
+def token_ids(text: str, tokenizer_file: str) -> list[int]:
+    """The ids of a text, without any added around it."""
+    if LONG_SPACE.search(text):
+        return _slow_encoder(tokenizer_file).encode(text, add_special_tokens=False).ids
+    return encoder(tokenizer_file).encode(text, allowed_special="all")
+
+
 def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int = END_ID, length: int = SEQUENCE) -> DataFrame:
     """(doc_id, piece, start, length, ids) for every document, ended by ``end_id``.
 
@@ -59,11 +76,10 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int = END_ID, len
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer_file).encode
         for batch in batches:
             rows, size = [], 0
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.array([*encode(text.as_py() or "", allowed_special="all"), end_id], "<u4")
+                ids = np.array([*token_ids(text.as_py() or "", tokenizer_file), end_id], "<u4")
                 cuts = [0, *range(len(ids) % length or length, len(ids) + 1, length)]
                 rows += [(doc_id, k, a, b - a, ids[a:b].tobytes()) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]
                 size += len(ids)
