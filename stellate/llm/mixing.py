@@ -101,7 +101,8 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
     """The documents in their mixed numbers: one row for each time the mix takes a document.
 
     The document at a source's cut is taken whole if the budget holds at least half of it.
-    The cut is a key for each source, so the texts stay where they are.
+    The cut is a key for each source, so the texts stay where they are. All columns are kept,
+    whatever their names. Documents without words count nothing and come as often as their source does.
     """
     sizes = docs.select("doc_id", "source", word_count().alias("size"))
     sizes = checkpoint(sizes)
@@ -112,5 +113,6 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
     )
     cuts = cuts.join(targets.select("source_no", F.col("source").alias("_source")), "source_no").drop("source_no")
     times = F.col("_epochs") + F.coalesce((_key() <= F.col("_cut")).cast("int"), F.lit(0))
-    joined = docs.join(small_side(checkpoint(cuts)), F.col("source").eqNullSafe(F.col("_source")))
-    return joined.where(times > 0).withColumn("_time", F.explode(F.sequence(F.lit(1), times.cast("int")))).select(docs.columns)
+    rows = docs.select(F.struct("*").alias("doc"), "source", "doc_id")
+    joined = rows.join(small_side(checkpoint(cuts)), F.col("source").eqNullSafe(F.col("_source")))
+    return joined.where(times > 0).select("doc", F.explode(F.array_repeat(F.lit(0), times.cast("int")))).select("doc.*")

@@ -180,5 +180,9 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents that pass the fixed limits and the learned rules."""
-    return text_statistics(docs).where(passes(_learned(spark, folder))).select(docs.columns)
+    """The documents that pass the fixed limits and the learned rules, with all their columns, whatever their names.
+
+    Documents without text are too short to pass.
+    """
+    rows = docs.select(F.struct("*").alias("doc"), "text")
+    return text_statistics(rows).where(passes(_learned(spark, folder))).select("doc.*")
