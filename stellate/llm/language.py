@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -93,7 +94,9 @@ class LanguageModel:
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = batch.column(1)
-        short = pa.array([" ".join((t or "").split()[k % 5 :][: 1 + k % 9]) for k, t in enumerate(texts.to_pylist())], pa.string())
+        # Short pieces too; which ones follows from the text, so that the model does not depend on how the table is split.
+        marks = [(t, crc32(t.encode())) for t in (t or "" for t in texts.to_pylist())]
+        short = pa.array([" ".join(t.split()[k % 5 :][: 1 + k % 9]) for t, k in marks], pa.string())
         for column in (texts, short):
             rows = [r.astype(np.float16).tobytes() for part in n_gram_shares(column) for r in part]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.binary())], names=["lang", "shares"])

@@ -188,7 +188,10 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, rows: int = 4000, support:
     texts = with_text(docs, chosen).select("text", F.col("toxic").cast("int").alias("toxic"))
     texts = texts.mapInArrow(_sketches, "text string, toxic int, " + ", ".join(f"{c} long" for c in _SKETCHES))
     for c in _SKETCHES:
-        texts = texts.dropDuplicates([c, "toxic"])
+        # Of near copies always the same one stays, however the table is split.
+        rest = ["text", *[o for o in _SKETCHES if o != c]]
+        one = F.min(F.struct(F.xxhash64("text").alias("order"), *rest)).alias("one")
+        texts = texts.groupBy(c, "toxic").agg(one).select(c, "toxic", *[f"one.{o}" for o in rest])
     texts = texts.select("text", "toxic").persist()
     try:
         sizes = dict(texts.groupBy("toxic").count().collect())
@@ -243,6 +246,10 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents whose toxicity stays under the threshold."""
+    """The documents whose toxicity stays under the threshold, with all their columns, whatever their names.
+
+    Documents without text stay.
+    """
     full = read_table(spark, folder, "documents").select("doc_id", "text")
-    return score_toxicity(docs, _learned(spark, full, folder)).where(F.col("toxicity") < TOXIC_FROM).select(docs.columns)
+    rows = docs.select(F.struct("*").alias("doc"), "text")
+    return score_toxicity(rows, _learned(spark, full, folder)).where(F.col("toxicity") < TOXIC_FROM).select("doc.*")

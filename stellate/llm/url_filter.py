@@ -15,6 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import checkpoint
 from ..sources.tables import read_table
 
 
@@ -75,7 +76,8 @@ def listed_rows(rows: DataFrame, listed: DataFrame) -> DataFrame:
 
     NULLs match nothing and repeats in the list change nothing.
     """
-    listed = listed.where("canonical is not null").distinct()
+    # The list may be costly to make and is needed three times.
+    listed = checkpoint(listed.where("canonical is not null").distinct())
     count = listed.count()
     blocks = min(MOST_BLOCKS, 1 << max(4, math.ceil(math.log2(count / URLS_PER_BLOCK + 1))))
     block = F.pmod(F.xxhash64("canonical"), F.lit(blocks)).alias("_block")

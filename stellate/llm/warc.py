@@ -24,6 +24,7 @@ import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.joins import small_side
 from ..session import checkpoint, ensure_checkpoint_dir
 from ..sources.tables import read_table
 
@@ -39,7 +40,9 @@ _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 
 
 def _store(folder: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    local = re.sub(r"^file:/+", "/", folder)
+    """The file system of a folder and its path there. Spark's names for S3 are taken as well."""
+    folder = re.sub(r"^s3[an]://", "s3://", folder)
+    local = re.sub(r"^dbfs:/+", "/dbfs/", re.sub(r"^file:/+", "/", folder))
     return (pyarrow.fs.LocalFileSystem(), local) if local.startswith("/") else pyarrow.fs.FileSystem.from_uri(folder)
 
 
@@ -56,7 +59,8 @@ def with_revisits(pages: DataFrame, least: int = LEAST_SHARED) -> DataFrame:
     kept = large.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.first("size").alias("size"), F.count("*").alias("n")).where("n > 1")
     # With the size as second key both sides exchange rows, so that a very frequent payload can be split.
     revisits = large.join(kept, ["digest", "size"]).where("page_id <> refers_to").select("page_id", "refers_to")
-    return pages.join(revisits, "page_id", "left").select("page_id", "url", "payload", "refers_to")
+    # While the ids are few enough to send around, the payloads stay where they are.
+    return pages.join(small_side(checkpoint(revisits)), "page_id", "left").select("page_id", "url", "payload", "refers_to")
 
 
 def _record(page_id: int, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
