@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import checks, exports, marts, messages, reports, star, stream, warehouse
+from .plans import checks, exports, increments, marts, messages, reports, star, stream, warehouse
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -78,6 +78,13 @@ JOBS: dict[str, Job] = {
     "product_price_history": reports.product_price_history,
     "revenue_trend": reports.revenue_trend,
     "stream_build_exports": stream.stream_build_exports,
+    "star_add_exports": increments.star_add_exports,
+    "dim_overwrite_table": increments.dim_overwrite_table,
+    "mart_append_table": increments.mart_append_table,
+    "staging_scan_ranges": increments.staging_scan_ranges,
+    "stream_second_run": stream.stream_second_run,
+    "stream_live_marts": stream.stream_live_marts,
+    "products_bought_together": reports.products_bought_together,
 }
 
 REFERENCE_SQL: dict[str, str] = {
@@ -133,4 +140,9 @@ REFERENCE_SQL: dict[str, str] = {
     "stream_unique_guard": stream.STREAM_UNIQUE_GUARD_SQL,
     "stream_star_fanout": stream.STREAM_STAR_FANOUT_SQL,
     "stream_restart_resume": stream.STREAM_RESTART_RESUME_SQL,
+    "dim_overwrite_table": increments.DIM_OVERWRITE_TABLE_SQL,
+    "mart_append_table": increments.MART_APPEND_TABLE_SQL,
+    "staging_scan_ranges": increments.STAGING_SCAN_RANGES_SQL,
+    "stream_live_marts": stream.STREAM_LIVE_MARTS_SQL,
+    "products_bought_together": reports.PRODUCTS_BOUGHT_TOGETHER_SQL,
 }

@@ -62,7 +62,9 @@ _PARSE_OPTIONS = {
 def _plain_number(value: Column, text: Column, name: str) -> Column:
     """``text`` of the member ``name``, with bare numbers that were read in scientific notation written out."""
     exact = F.from_json(value, T.StructType([T.StructField(name, T.DecimalType(38, 10))]))[name].cast("string")
-    bare = text.rlike(r"^-?[0-9.]+E-?[0-9]+\z") & value.rlike(rf'"{name}"\s*:\s*-?[0-9]')
+    # Text is never read as a double, so this tells a bare number from a quoted one.
+    number = F.from_json(value, T.StructType([T.StructField(name, T.DoubleType())]))[name].isNotNull()
+    bare = text.rlike(r"^-?[0-9.]+E-?[0-9]+\z") & number
     return F.when(bare, exact).otherwise(text)
 
 

@@ -55,7 +55,8 @@ def csv_header_check(spark: SparkSession, folder: str) -> DataFrame:
     return header_report(read_table(spark, folder, "csv_exports"))
 
 
-def _renumbered_staging(spark: SparkSession, folder: str, job: str) -> DataFrame:
+def renumbered_exports(spark: SparkSession, folder: str, job: str) -> DataFrame:
+    """The accepted export lines numbered in load order; rejected lines are written beside them."""
     accepted = _load(spark, folder, job)
     staging = renumber(accepted).select(*STAGING_COLUMNS)
     staging = write_and_read(staging, output(spark, job, "staging"))
@@ -65,7 +66,7 @@ def _renumbered_staging(spark: SparkSession, folder: str, job: str) -> DataFrame
 
 def staging_renumber(spark: SparkSession, folder: str) -> DataFrame:
     """Load the exports and number the rows 1..N in load order, replacing the per-file id."""
-    return _renumbered_staging(spark, folder, "staging_renumber")
+    return renumbered_exports(spark, folder, "staging_renumber")
 
 
 def exported_messages(exports: DataFrame) -> DataFrame:
@@ -104,7 +105,7 @@ def csv_to_messages(spark: SparkSession, folder: str) -> DataFrame:
 def star_build_sql(spark: SparkSession, folder: str) -> DataFrame:
     """The SQL profile end to end: exports to staging, six distinct dimensions and the inner-join fact."""
     job = "star_build_sql"
-    staging = persisted(_renumbered_staging(spark, folder, job))
+    staging = persisted(renumbered_exports(spark, folder, job))
     names = ["dim_customer", "dim_seller", "dim_product", "dim_store", "dim_supplier", "dim_date"]
     dims = write_dimensions(spark, job, staging, SQL_DIMENSIONS, names)
     fact = write_and_read(join_fact(staging, dims), output(spark, job, "fact_sales"))

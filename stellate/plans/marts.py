@@ -96,13 +96,15 @@ def fact_enrich(spark: SparkSession, folder: str) -> DataFrame:
     return write_and_read(enrich_fact(fact, dims), output(spark, "fact_enrich", "fact_enriched"))
 
 
+def computed_marts(fact: DataFrame, dims: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The six marts by name, from one scan of ``fact``."""
+    totals = checkpoint(key_totals_all(fact, sorted(set(MART_FACT_KEYS.values()))))
+    return {name: build_mart(name, totals_for(totals, MART_FACT_KEYS[name]), dims) for name in MART_NAMES}
+
+
 def build_all_marts(spark: SparkSession, job: str, fact: DataFrame, dims: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Write the six marts from one scan of ``fact``; return them as stored."""
-    totals = checkpoint(key_totals_all(fact, sorted(set(MART_FACT_KEYS.values()))))
-    return {
-        name: _write_mart(spark, job, name, build_mart(name, totals_for(totals, MART_FACT_KEYS[name]), dims))
-        for name in MART_NAMES
-    }
+    return {name: _write_mart(spark, job, name, mart) for name, mart in computed_marts(fact, dims).items()}
 
 
 def mart_summary(marts: dict[str, DataFrame]) -> DataFrame:

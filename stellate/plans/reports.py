@@ -1,4 +1,4 @@
-"""Reports for the business: merged customers, price periods of products and revenue trends."""
+"""Reports for the business: merged customers, price periods and companions of products, revenue trends."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..operators.baskets import companions
 from ..operators.joins import small_side
 from ..schemas import CUSTOMER, PRODUCT_CATALOG
 from ..session import checkpoint
@@ -122,3 +123,19 @@ REVENUE_TREND_SQL = (
         for t, back in (("m", 1), ("y", 12))
     )
 )
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """For every product the five others that share most of its buyers."""
+    sales = read_table(spark, folder, "wh_fact_sale")
+    return write_and_read(companions(sales, "customer_id", "product_id"), output(spark, "products_bought_together", "companions"))
+
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH b AS (SELECT DISTINCT customer_id AS c, product_id AS p FROM wh_fact_sale WHERE customer_id IS NOT NULL AND product_id IS NOT NULL),
+n AS (SELECT p, count(*) AS buyers FROM b GROUP BY p),
+t AS (SELECT x.p AS a, y.p AS b, count(*) AS common FROM b x JOIN b y ON x.c = y.c AND x.p <> y.p GROUP BY x.p, y.p),
+s AS (SELECT a, b, common, common / (na.buyers + nb.buyers - common) AS similarity FROM t JOIN n na ON na.p = a JOIN n nb ON nb.p = b)
+SELECT a AS product_id, CAST(rank AS INTEGER) AS rank, b AS companion_id, CAST(common AS BIGINT) AS common_buyers, similarity
+FROM (SELECT *, row_number() OVER (PARTITION BY a ORDER BY similarity DESC, common DESC, b) AS rank FROM s) WHERE rank <= 5
+"""

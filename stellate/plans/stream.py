@@ -14,6 +14,7 @@ from collections.abc import Callable
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..session import job_folder
 from ..sources.tables import read_table, write_and_read
@@ -25,8 +26,11 @@ from ..streaming.fanout import (
     UNIQUE_REJECTS,
     FanoutSink,
     read_sink,
+    record_run,
+    rows_by_run,
     run_fanout,
 )
+from ..streaming.live_marts import MEMBERS, MONTH_MART, read_marts, update_marts
 from .common import row_counts
 from .exports import exported_messages, publish_exported
 from .messages import JSON_DECODE_SQL
@@ -118,6 +122,31 @@ def stream_build_exports(spark: SparkSession, folder: str) -> DataFrame:
     return _counts(spark, root).unionByName(row_counts([("topic", spark.read.parquet(topic))]))
 
 
+def stream_second_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Start the stream job three times: on the topic, after the exports were added to it, and with nothing new."""
+    run = _new_run(spark, "stream_second_run")
+    topic, root = f"{run}/topic", f"{run}/tables"
+    messages = read_table(spark, folder, "sale_messages")
+    last = messages.agg(F.max("msg_offset")).first()[0] or 0
+    publish(messages, topic, "msg_offset")
+    for start in range(3):
+        if start == 1:
+            exported = write_and_read(exported_messages(read_table(spark, folder, "csv_exports")), f"{run}/messages")
+            publish_exported(exported.withColumn("seq", F.col("seq") + F.lit(last).cast("long")), topic)
+        run_fanout(spark, topic, root, f"{run}/checkpoint")
+        record_run(spark, root)
+    return rows_by_run(spark, root, FANOUT_TABLES)
+
+
+def stream_live_marts(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per product, customer, store, supplier and month, kept current while the topic grows."""
+    run = _new_run(spark, "stream_live_marts")
+    for part in segment_ranges(read_table(spark, folder, "sale_messages"), SEGMENTS):
+        publish(part, f"{run}/topic", "msg_offset")
+        update_marts(spark, f"{run}/topic", f"{run}/marts", f"{run}/checkpoint")
+    return read_marts(spark, f"{run}/marts")
+
+
 _STOPPED = "stopped in the middle of micro-batch"
 
 
@@ -203,3 +232,18 @@ STREAM_STAR_FANOUT_SQL = " UNION ALL ".join(
 )
 
 STREAM_RESTART_RESUME_SQL = STREAM_STAR_FANOUT_SQL
+
+# Each message once, however often it was sent; the month of dates written month first or in ISO form.
+_MONTH = (
+    "strftime(CASE WHEN regexp_full_match(sale_date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN try_strptime(sale_date, '%m/%d/%Y') "
+    "WHEN regexp_full_match(sale_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(sale_date, '%Y-%m-%d') END, '%Y-%m')"
+)
+_MEMBER_COLUMNS = MEMBERS | {MONTH_MART: _MONTH}
+STREAM_LIVE_MARTS_SQL = (
+    f"{_DECODED}, o AS (SELECT min(msg_offset) AS msg_offset FROM sale_messages GROUP BY value), s AS (SELECT d.* FROM d JOIN o USING (msg_offset)) "
+    + " UNION ALL ".join(
+        f"SELECT '{mart}' AS mart, {member} AS member, CAST(count(*) AS BIGINT) AS sales, CAST(sum(sale_quantity) AS BIGINT) AS units, "
+        f"CAST(sum(sale_total_price) AS DOUBLE) AS revenue FROM s GROUP BY 2"
+        for mart, member in _MEMBER_COLUMNS.items()
+    )
+)

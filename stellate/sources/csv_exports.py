@@ -1,7 +1,7 @@
 """CSV exports held as (file_name, body) rows: scanning, typed loading and load order.
 
 Every export is parsed where it lies, one row per file, into one row per
-data line; nothing is collected. Fields map to the 50 staging columns by
+data line; very long ones are split by many tasks. Nothing is collected. Fields map to the 50 staging columns by
 position and the header is skipped whatever it says.
 
 * ``scan_text``: the cells as text, empty cells as ''.
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.coerce import convert, failed
+from ..functions.csv_split import all_records
 from ..functions.csv_text import field_values, fields, raw_fields, records
 from ..operators.keys import dense_key
 from ..schemas import STAGING_COLUMNS, STAGING_FIELDS
@@ -26,7 +27,7 @@ WIDTH = len(STAGING_FIELDS)
 
 def data_lines(exports: DataFrame) -> DataFrame:
     """(file_name, line_number, fields): one row per data line, line_number from 1 after the header."""
-    lines = exports.select("file_name", F.posexplode(records(F.col("body"))).alias("pos", "record"))
+    lines = all_records(exports)
     return lines.where(F.col("pos") > 0).select(
         "file_name", F.col("pos").cast("int").alias("line_number"), fields(F.col("record")).alias("fields")
     )

@@ -4,31 +4,36 @@ Each micro-batch is decoded once, persisted, and written to every sink. The
 sinks are append-only tables with serial ids and, for sellers, stores and
 suppliers, a guard that rejects an email already stored.
 
-Exactly-once results on restart come from three rules:
+Exactly-once results on restart come from these rules:
 
 * every table is a folder partitioned by ``batch_id``; a micro-batch
   overwrites only its own ``batch_id=N`` folder, so a replayed batch
   replaces its earlier, possibly partial, output;
-* serial ids and the email guard read only batches before N (ids from a
-  small per-batch ledger, emails from the stored tables), never the
-  batch's own output;
+* serial ids go on from the row counts that the batch before noted, and never
+  depend on the batch's own output;
+* the email guard gets the first message of every email from the query's own
+  state store, which a repeated batch finds as it was before. Only emails of
+  the batch are looked up, however many are stored;
 * within a batch, ids follow ``msg_offset`` and are assigned by the
   distributed ``dense_key``, so no batch is funnelled through one task.
 
 Serial ids are in ``msg_offset`` order across batches. The source must deliver
 batches in offset order, as a Kafka partition does; a file topic does if each
 segment is consumed before the next is published. Older messages that arrive
-after newer ones stop the stream with an error.
+after newer ones stop the stream with an error, unless the topic is known to
+number its messages without gaps: then messages are held back until all before
+them have come.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -36,6 +41,8 @@ from pyspark.sql.streaming import StreamingQuery
 from ..functions.json_codec import REJECT_REASON, decode
 from ..operators.keys import dense_key
 from ..schemas import MESSAGE_FIELDS
+from ..sources.stored_tables import StoredTable
+from .state import state_on_disk
 
 TOPIC_SCHEMA = T.StructType([
     T.StructField("msg_offset", T.LongType()),
@@ -89,6 +96,9 @@ UNIQUE_REJECTS = "unique_rejects"
 DECODED = "messages"
 _LEDGER = "_serials"
 _OFFSETS = "_offsets"
+_RUNS = "_runs"
+_HELD = "_held"
+_WAITING = "_waiting"
 _ALL_ROWS = "*"
 
 
@@ -116,25 +126,68 @@ def topic_stream(spark: SparkSession, topic: str, files_per_batch: int | None =
     return reader.parquet(topic)
 
 
+_FIRST = "_first_of"
+
+
+def with_first_messages(messages: DataFrame) -> DataFrame:
+    """``messages`` and, as further rows, the first message of each guarded email that they hold.
+
+    Such a row names its table in ``_first_of``, has the email as ``value`` and the offset of the
+    first good message with it, in this batch or any earlier one, as ``msg_offset``. The emails are
+    a streaming aggregation: tasks combine their own rows before any are exchanged.
+    """
+    guarded = [t for t in STREAM_TABLES if t.unique]
+    good = decode_batch(messages).where(F.col(REJECT_REASON).isNull())
+    emails = F.explode(F.array(*[F.struct(F.lit(t.name).alias(_FIRST), F.col(t.unique).alias("value")) for t in guarded]))
+    firsts = good.select("msg_offset", emails.alias("e")).where("e.value is not null").groupBy(f"e.{_FIRST}", "e.value").agg(F.min("msg_offset").alias("msg_offset"))
+    columns = ["msg_offset", "published_at", "value", _FIRST]
+    return messages.withColumn(_FIRST, F.lit(None).cast("string")).select(columns).unionByName(
+        firsts.withColumn("published_at", F.lit(None).cast("timestamp")).select(columns)
+    )
+
+
 def decode_batch(batch: DataFrame) -> DataFrame:
     """msg_offset, the 45 typed fields and ``reject_reason`` for each message of a batch."""
     return decode(batch, "value", MESSAGE_FIELDS, ["msg_offset"])
 
 
+# Offsets that are looked at together when one of them is missing.
+_OFFSET_BLOCK = 1_000_000
+
+
+def _complete_until(messages: DataFrame, last: int) -> int:
+    """The highest offset such that all from ``last`` + 1 on are in ``messages``; ``last`` if the next one is missing."""
+    offsets = messages.where(F.col("msg_offset") > last).select("msg_offset").distinct()
+    block = F.expr(f"(msg_offset - {last + 1}) div {_OFFSET_BLOCK}")
+    sizes = dict(offsets.groupBy(block.alias("block")).agg(F.count(F.lit(1))).collect())
+    full = 0
+    while sizes.get(full) == _OFFSET_BLOCK:
+        full += 1
+    start = last + 1 + full * _OFFSET_BLOCK
+    rest = offsets.where((F.col("msg_offset") >= start) & (F.col("msg_offset") < start + _OFFSET_BLOCK))
+    # One block at most, so this order is no burden to its task.
+    place = F.row_number().over(Window.orderBy("msg_offset"))
+    run = rest.withColumn("place", place).where(F.col("msg_offset") - F.lit(start) + 1 == F.col("place"))
+    return start - 1 + run.count()
+
+
 class FanoutSink:
     """The ``foreachBatch`` function of the fan-out, writing under ``root``.
 
     ``tables`` limits the sinks (all by default); ``strict`` fails the
-    stream on the first rejected email.
+    stream on the first rejected email. ``gapless_from`` is the offset of the
+    topic's first message if later ones follow without gaps; late messages are
+    then waited for.
     """
 
     def __init__(self, root: str, tables: Sequence[str] | None = None, strict: bool = False,
-                 keep_decoded: bool = False) -> None:
+                 keep_decoded: bool = False, gapless_from: int | None = None) -> None:
         self.root = root.rstrip("/")
         wanted = set(tables) if tables is not None else {t.name for t in STREAM_TABLES}
         self.tables = [t for t in STREAM_TABLES if t.name in wanted]
         self.strict = strict
         self.keep_decoded = keep_decoded
+        self.gapless_from = gapless_from
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -142,38 +195,23 @@ class FanoutSink:
     def _write(self, df: DataFrame, table: str, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.path(table)}/batch_id={batch_id}")
 
-    def _earlier(self, spark: SparkSession, table: str, batch_id: int) -> DataFrame | None:
+    def _before(self, spark: SparkSession, table: str, batch_id: int) -> list[Row]:
+        """What the batch before ``batch_id`` noted in ``table``: a few rows, which sum up all batches until then."""
         try:
-            stored = spark.read.parquet(self.path(table))
+            return spark.read.parquet(f"{self.path(table)}/batch_id={batch_id - 1}").collect()
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
-            return None
-        return stored.where(F.col("batch_id") < batch_id)
+            return []
 
-    def _prior_serials(self, spark: SparkSession, batch_id: int) -> dict[str, int]:
-        """Rows each table kept in batches before ``batch_id``, from the per-batch ledger."""
-        ledger = self._earlier(spark, _LEDGER, batch_id)
-        if ledger is None:
-            return {}
-        return {r.table_name: int(r.kept) for r in ledger.groupBy("table_name").agg(F.sum("kept").alias("kept")).collect()}
-
-    def _guard(self, good: DataFrame, table: StreamTable, batch_id: int) -> tuple[DataFrame, DataFrame]:
+    def _guard(self, good: DataFrame, table: StreamTable, firsts: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Split rows into kept and rejected by the unique email of ``table``.
 
-        A row is rejected when its email equals that of an earlier kept
-        row: one stored in an earlier batch, or an earlier row of this
-        batch. The first occurrence per email is found by aggregation and
-        matched back on (email, msg_offset), so a hot email stays spread.
+        A row is kept if it is the first message with its email, or has none. The first
+        messages are matched on (email, msg_offset), so a hot email stays spread.
         """
         email = table.unique
-        spark = good.sparkSession
-        firsts = good.where(F.col(email).isNotNull()).groupBy(email).agg(F.min("msg_offset").alias("_first"))
-        stored = self._earlier(spark, table.name, batch_id)
-        if stored is not None:
-            seen = stored.where(F.col(email).isNotNull()).select(email)
-            firsts = firsts.join(seen, email, "left_anti")
-        marks = firsts.select(F.col(email).alias("_e"), F.col("_first"), F.lit(True).alias("_keep"))
+        marks = firsts.where(F.col(_FIRST) == table.name).select(F.col("value").alias("_e"), F.col("msg_offset").alias("_first"), F.lit(True).alias("_keep"))
         flagged = good.join(marks, (F.col(email) == F.col("_e")) & (F.col("msg_offset") == F.col("_first")), "left")
         kept = flagged.where(F.col(email).isNull() | F.col("_keep").isNotNull())
         rejected = flagged.where(F.col(email).isNotNull() & F.col("_keep").isNull())
@@ -182,17 +220,43 @@ class FanoutSink:
     def _follow_order(self, batch: DataFrame, batch_id: int) -> None:
         """Fail if the batch holds messages from before those already stored: their ids would be out of order."""
         low, high = batch.agg(F.min("msg_offset"), F.max("msg_offset")).first()
-        if low is None:
-            return
-        earlier = self._earlier(batch.sparkSession, _OFFSETS, batch_id)
-        last = earlier.agg(F.max("last_offset")).first()[0] if earlier is not None else None
-        if last is not None and low <= last:
+        last = self._last_offset(batch.sparkSession, batch_id)
+        if low is not None and last is not None and low <= last:
             raise MessageOrderError(f"offset {low} arrived after offset {last} was stored")
-        self._write(batch.sparkSession.createDataFrame([(high,)], "last_offset long").coalesce(1), _OFFSETS, batch_id)
+        noted = [(high if high is not None else last,)]
+        self._write(batch.sparkSession.createDataFrame([r for r in noted if r != (None,)], "last_offset long").coalesce(1), _OFFSETS, batch_id)
+
+    def _last_offset(self, spark: SparkSession, batch_id: int) -> int | None:
+        """The highest offset stored before ``batch_id``."""
+        return max((r.last_offset for r in self._before(spark, _OFFSETS, batch_id)), default=None)
+
+    def _release(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The batch's rows that no message is missing before, with those held back earlier; the rest is held.
+
+        The first messages of emails are merged and held as well: what they say of a held message
+        is final once all messages before it are there.
+        """
+        spark = batch.sparkSession
+        if self._before(spark, _WAITING, batch_id):
+            batch = batch.unionByName(spark.read.parquet(f"{self.path(_HELD)}/batch_id={batch_id - 1}"))
+        messages = batch.where(F.col(_FIRST).isNull())
+        firsts = batch.where(F.col(_FIRST).isNotNull()).groupBy("published_at", "value", _FIRST).agg(F.min("msg_offset").alias("msg_offset"))
+        last = self._last_offset(spark, batch_id)
+        complete = _complete_until(messages, self.gapless_from - 1 if last is None else last)
+        held = messages.where(F.col("msg_offset") > complete)
+        waiting = held.count()
+        if waiting:
+            self._write(held.unionByName(firsts), _HELD, batch_id)
+        self._write(spark.createDataFrame([(waiting,)] if waiting else [], "messages long").coalesce(1), _WAITING, batch_id)
+        return messages.where(F.col("msg_offset") <= complete).unionByName(firsts)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        decoded = decode_batch(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        # The state store is read once; both kinds of rows are used several times.
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        rows = batch if self.gapless_from is None else self._release(batch, batch_id)
+        firsts = rows.where(F.col(_FIRST).isNotNull())
+        decoded = decode_batch(rows.where(F.col(_FIRST).isNull())).persist(StorageLevel.MEMORY_AND_DISK)
         self._follow_order(decoded, batch_id)
         self._write(
             decoded.where(F.col(REJECT_REASON).isNotNull()).select("msg_offset", F.col(REJECT_REASON).alias("reason")),
@@ -202,10 +266,11 @@ class FanoutSink:
         if self.keep_decoded:
             self._write(good, DECODED, batch_id)
         if self.tables:
-            self._fan_out(spark, good, batch_id)
+            self._fan_out(spark, good, firsts, batch_id)
         decoded.unpersist()
+        batch.unpersist()
 
-    def _fan_out(self, spark: SparkSession, good: DataFrame, batch_id: int) -> None:
+    def _fan_out(self, spark: SparkSession, good: DataFrame, firsts: DataFrame, batch_id: int) -> None:
         """Number and write every sink of one batch.
 
         The rows each sink keeps are tagged and numbered together by
@@ -217,7 +282,7 @@ class FanoutSink:
             parts.append(good.withColumn("_tag", F.lit(_ALL_ROWS)))
         for table in self.tables:
             if table.unique:
-                kept, rejected = self._guard(good, table, batch_id)
+                kept, rejected = self._guard(good, table, firsts)
                 parts.append(kept.withColumn("_tag", F.lit(table.name)))
                 rejects.append(rejected.select(
                     F.lit(table.name).alias("table_name"), "msg_offset", F.col(table.unique).alias("email")
@@ -230,7 +295,7 @@ class FanoutSink:
             r["_tag"]: (int(r["first"]) - 1, int(r["rows"]))
             for r in numbered.groupBy("_tag").agg(F.min("_serial").alias("first"), F.count(F.lit(1)).alias("rows")).collect()
         }
-        prior = self._prior_serials(spark, batch_id)
+        prior = {r.table_name: r.total for r in self._before(spark, _LEDGER, batch_id)}
         ledger = []
         for table in self.tables:
             tag = table.name if table.unique else _ALL_ROWS
@@ -240,7 +305,7 @@ class FanoutSink:
                 *[F.col(src).alias(name) for name, src in table.columns],
             )
             self._write(out.coalesce(_files_for(rows)), table.name, batch_id)
-            ledger.append((table.name, rows))
+            ledger.append((table.name, prior.get(table.name, 0) + rows))
         if rejects:
             found = rejects[0]
             for more in rejects[1:]:
@@ -250,7 +315,7 @@ class FanoutSink:
                 first = spark.read.parquet(f"{self.path(UNIQUE_REJECTS)}/batch_id={batch_id}").limit(1).collect()
                 if first:
                     raise UniqueEmailError(f"email already stored: {first[0]}")
-        self._write(spark.createDataFrame(ledger, "table_name string, kept long").coalesce(1), _LEDGER, batch_id)
+        self._write(spark.createDataFrame(ledger, "table_name string, total long").coalesce(1), _LEDGER, batch_id)
 
 
 def run_fanout(
@@ -265,13 +330,15 @@ def run_fanout(
 
     By default that is one micro-batch, so the order in which files were written does not matter.
     """
-    query = (
-        topic_stream(spark, topic, files_per_batch)
-        .writeStream.foreachBatch(sink or FanoutSink(root))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+    with state_on_disk(spark):
+        query = (
+            with_first_messages(topic_stream(spark, topic, files_per_batch))
+            .writeStream.outputMode("update")
+            .foreachBatch(sink or FanoutSink(root))
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
     query.awaitTermination()
     return query
 
@@ -280,3 +347,28 @@ def read_sink(spark: SparkSession, root: str, table: str) -> DataFrame:
     """A fan-out table as stored, without its batch partition column."""
     return spark.read.parquet(f"{root.rstrip('/')}/{table}").drop("batch_id")
 
+
+
+def record_run(spark: SparkSession, root: str) -> None:
+    """Note which batches have been stored since the last start of the job that was noted."""
+    runs = StoredTable(spark, f"{root.rstrip('/')}/{_RUNS}")
+    noted = runs.read()
+    number, last = noted.agg(F.max("run_no"), F.max("last_batch")).first() if noted is not None else (0, -1)
+    stored = spark.read.parquet(f"{root.rstrip('/')}/{_LEDGER}").agg(F.max("batch_id")).first()[0]
+    row = [(number + 1, last + 1, max(last, stored))]
+    runs.append(spark.createDataFrame(row, "run_no int, first_batch long, last_batch long").coalesce(1), str(number + 1))
+
+
+def rows_by_run(spark: SparkSession, root: str, tables: Sequence[str]) -> DataFrame:
+    """(run_no, table_name, rows_added, row_count) for every noted start of the job and each table."""
+    runs = StoredTable(spark, f"{root.rstrip('/')}/{_RUNS}").read()
+    each = runs.select("run_no", "first_batch", "last_batch", F.explode(F.array(*map(F.lit, tables))).alias("table_name"))
+    counts = reduce(DataFrame.unionByName, [
+        spark.read.parquet(f"{root.rstrip('/')}/{t}").groupBy("batch_id").count().select(F.lit(t).alias("of_table"), "batch_id", "count") for t in tables
+    ])
+    # One row for each batch and table.
+    until = each.join(counts, (F.col("table_name") == F.col("of_table")) & (F.col("batch_id") <= F.col("last_batch")), "left")
+    added = F.sum(F.when(F.col("batch_id") >= F.col("first_batch"), F.col("count")))
+    return until.groupBy("run_no", "table_name").agg(
+        F.coalesce(added, F.lit(0)).alias("rows_added"), F.coalesce(F.sum("count"), F.lit(0)).alias("row_count")
+    )

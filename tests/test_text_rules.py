@@ -39,6 +39,15 @@ def test_only_a_single_object_decodes(spark):
     assert [out[k][REJECT_REASON] is None for k in range(7)] == [True, True] + [False] * 5
 
 
+def test_only_bare_numbers_may_have_an_exponent(spark):
+    # Made-up messages: the nested number says nothing about the quoted one beside it.
+    texts = ['{"q":{"p":5},"p":"1.5E2"}', '{"p":"1.5E2"}', '{"q":{"p":"x"},"p":12345678.90}', '{"p":1.5E2}']
+    df = spark.createDataFrame(list(enumerate(texts)), "k int, v string")
+    out = {r.k: r for r in decode(df, "v", [("p", T.DecimalType(10, 2))], ["k"]).collect()}
+    assert [out[k][REJECT_REASON] is None for k in range(4)] == [False, False, True, True]
+    assert [str(out[k].p) for k in (2, 3)] == ["12345678.90", "150.00"]
+
+
 class _Cluster:
     """Stands for a session on a cluster, which no test starts."""
 
