@@ -8,22 +8,29 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 _PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_ON_DISK = {
+    _PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # A micro-batch uploads its changes instead of a whole snapshot.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @contextmanager
 def state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Queries started inside keep their state in RocksDB, so that it may outgrow the executors' memory.
 
-    A query takes over the session's settings when it starts. A provider that the session
-    names itself is left alone.
+    A query takes over the session's settings when it starts. A session that names a
+    provider of its own is left alone. State is dealt out over ``spark.sql.shuffle.partitions``
+    for as long as its checkpoint lives.
     """
-    own = spark.conf.get(_PROVIDER, None)
-    if own and not own.endswith(".HDFSBackedStateStoreProvider"):
+    before = {name: spark.conf.get(name, None) for name in _ON_DISK}
+    if before[_PROVIDER] and not before[_PROVIDER].endswith(".HDFSBackedStateStoreProvider"):
         yield
         return
-    spark.conf.set(_PROVIDER, _ROCKSDB)
+    for name, value in _ON_DISK.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.unset(_PROVIDER) if own is None else spark.conf.set(_PROVIDER, own)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
