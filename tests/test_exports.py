@@ -204,3 +204,24 @@ def test_exports_reach_the_stream_tables(spark):
     assert rows["topic"] == csv_to_messages(spark, tables_folder("odd")).count() > 0
     assert rows["message_rejects"] + rows["raw_fact_sales"] == rows["topic"]
     assert rows["dim_seller"] + rows["dim_store"] + rows["dim_supplier"] + rows["unique_rejects"] == 3 * rows["raw_fact_sales"]
+
+
+def test_sql_star_equals_its_parts_and_can_be_repeated(spark):
+    import duckdb
+
+    from stellate.plans.common import output
+    from stellate.plans.exports import star_build_sql
+    from stellate.plans.sql_text import dimension_sql
+    from stellate.plans.star import FACT_PROFILE_COMPARE_SQL
+    from stellate.schemas import SQL_DIMENSIONS
+
+    found = {r.table_name: r.row_count for r in star_build_sql(spark, tables_folder("odd")).collect()}
+    duck = duckdb.connect()
+    duck.execute(f"CREATE VIEW mock_data AS SELECT * FROM read_parquet('{output(spark, 'star_build_sql', 'staging')}/*.parquet')")
+    count = lambda sql: duck.execute(f"SELECT count(*) FROM ({sql}) t").fetchall()[0][0]
+    expected = {spec.name: count(dimension_sql(spec)) for spec in SQL_DIMENSIONS}
+    joined = {row[0]: row[1] for row in duck.execute(FACT_PROFILE_COMPARE_SQL).fetchall()}
+    rejected = typed_lines(spark.read.parquet(table_path(tables_folder("odd"), "csv_exports"))).where("reject_reason is not null")
+    expected |= {"staging": count("SELECT * FROM mock_data"), "fact_sales": joined["join"], "load_rejects": rejected.count()}
+    assert found == expected
+    assert {r.table_name: r.row_count for r in star_build_sql(spark, tables_folder("odd")).collect()} == found
