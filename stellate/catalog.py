@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import checks, exports, increments, marts, messages, reports, star, stream, warehouse
+from .plans import analysis, checks, exports, increments, marts, messages, reports, star, stream, warehouse
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -85,6 +85,10 @@ JOBS: dict[str, Job] = {
     "stream_second_run": stream.stream_second_run,
     "stream_live_marts": stream.stream_live_marts,
     "products_bought_together": reports.products_bought_together,
+    "customer_retention": analysis.customer_retention,
+    "customer_scores": analysis.customer_scores,
+    "demand_forecast": analysis.demand_forecast,
+    "sales_cube": analysis.sales_cube,
 }
 
 REFERENCE_SQL: dict[str, str] = {
@@ -145,4 +149,7 @@ REFERENCE_SQL: dict[str, str] = {
     "staging_scan_ranges": increments.STAGING_SCAN_RANGES_SQL,
     "stream_live_marts": stream.STREAM_LIVE_MARTS_SQL,
     "products_bought_together": reports.PRODUCTS_BOUGHT_TOGETHER_SQL,
+    "customer_retention": analysis.CUSTOMER_RETENTION_SQL,
+    "customer_scores": analysis.CUSTOMER_SCORES_SQL,
+    "sales_cube": analysis.SALES_CUBE_SQL,
 }
