@@ -89,6 +89,8 @@ JOBS: dict[str, Job] = {
     "customer_scores": analysis.customer_scores,
     "demand_forecast": analysis.demand_forecast,
     "sales_cube": analysis.sales_cube,
+    "product_catalog_merge": increments.product_catalog_merge,
+    "export_repeats": exports.export_repeats,
 }
 
 REFERENCE_SQL: dict[str, str] = {

@@ -11,8 +11,9 @@ from ..operators.checks import foreign_key_violations, primary_key_violations, r
 from ..operators.facts import join_fact
 from ..operators.keys import dense_key
 from ..operators.marts import union_all
+from ..operators.repeated_lines import LINE, file_report, marked_repeats
 from ..schemas import SQL_DIMENSIONS, STAGING_COLUMNS
-from ..sources.csv_exports import failure_counts, header_report, renumber, scan_text, typed_lines
+from ..sources.csv_exports import failure_counts, header_report, load_order, renumber, scan_text, typed_lines
 from ..sources.tables import read_table, write_and_read, write_table
 from ..sources.topic import message_value, publish
 from .common import output, persisted, row_counts, write_dimensions
@@ -69,6 +70,17 @@ def staging_renumber(spark: SparkSession, folder: str) -> DataFrame:
     return renumbered_exports(spark, folder, "staging_renumber")
 
 
+def export_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each export repeats sales of exports loaded before it; staging is written without the repeats."""
+    job = "export_repeats"
+    lines = _load(spark, folder, job)
+    files = read_table(spark, folder, "csv_exports").select("file_name").distinct()
+    order = dense_key(files, "file_no", load_order(F.col("file_name")))
+    marked = write_and_read(marked_repeats(lines, order, STAGING_COLUMNS), output(spark, job, "marked_lines"))
+    write_table(marked.where("not repeated").select(*STAGING_COLUMNS), output(spark, job, "staging"))
+    return write_and_read(file_report(marked.select("file_no", LINE, "repeated", "sale_total_price"), order), output(spark, job, "repeats"))
+
+
 def exported_messages(exports: DataFrame) -> DataFrame:
     """(seq, file_name, line_number, value): each export line as a JSON message named by its file's header."""
     recs = exports.select("file_name", records(F.col("body")).alias("recs"))

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from ..operators.dimensions import extract_dimensions
 from ..operators.facts import lookup_fact
-from ..operators.increments import members_of, new_members
+from ..operators.increments import members_of, merged_members, new_members
 from ..operators.marts import MART_NAMES
-from ..schemas import BATCH_DIMENSIONS, STAGING_COLUMNS, STORE
+from ..schemas import BATCH_DIMENSIONS, PRODUCT_CATALOG, STAGING_COLUMNS, STORE
 from ..sources.ranges import scan_ranges
 from ..sources.stored_tables import StoredTable
 from ..sources.tables import read_table
@@ -103,6 +103,25 @@ def staging_scan_ranges(spark: SparkSession, folder: str, lower: int = 1, upper:
     return scan_ranges(read_table(spark, folder, "mock_data").select(*STAGING_COLUMNS), "id", lower, upper, ranges)
 
 
+# What the catalogue keeps of a product's latest sale.
+LATEST_SALE = {"price": "product_price", "quantity": "product_quantity", "last_sale": "sale_date"}
+
+
+def merge_catalogue(catalogue: StoredTable, sales: DataFrame, position: str, run: str) -> None:
+    """Bring the stored catalogue up to date with ``sales``; readers see it before or after, never in between."""
+    if not catalogue.has(run):
+        catalogue.replace(merged_members(catalogue.read(), sales, PRODUCT_CATALOG, LATEST_SALE, "last_sale", position), run)
+
+
+def product_catalog_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """A stored catalogue with each product's current price and stock: built from staging, then merged with the CSV exports."""
+    job = "product_catalog_merge"
+    catalogue = StoredTable(spark, output(spark, job, f"catalogue-{_new_run()}"))
+    merge_catalogue(catalogue, staging_with_position(spark, folder), SALE_POSITION, "staging")
+    merge_catalogue(catalogue, renumbered_exports(spark, folder, job), "id", "exports")
+    return catalogue.read()
+
+
 DIM_OVERWRITE_TABLE_SQL = dimension_sql(STORE)
 STAGING_SCAN_RANGES_SQL = f"SELECT {', '.join(STAGING_COLUMNS)} FROM mock_data"
 MART_APPEND_TABLE_SQL = f"({MART_CUSTOMER_SQL}) UNION ALL ({MART_CUSTOMER_SQL})"
