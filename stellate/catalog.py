@@ -91,6 +91,7 @@ JOBS: dict[str, Job] = {
     "sales_cube": analysis.sales_cube,
     "product_catalog_merge": increments.product_catalog_merge,
     "export_repeats": exports.export_repeats,
+    "stream_silent_stores": stream.stream_silent_stores,
 }
 
 REFERENCE_SQL: dict[str, str] = {
@@ -154,4 +155,5 @@ REFERENCE_SQL: dict[str, str] = {
     "customer_retention": analysis.CUSTOMER_RETENTION_SQL,
     "customer_scores": analysis.CUSTOMER_SCORES_SQL,
     "sales_cube": analysis.SALES_CUBE_SQL,
+    "stream_silent_stores": stream.STREAM_SILENT_STORES_SQL,
 }

@@ -31,6 +31,7 @@ from ..streaming.fanout import (
     run_fanout,
 )
 from ..streaming.live_marts import MEMBERS, MONTH_MART, read_marts, update_marts
+from ..streaming.silences import SilenceReport
 from .common import row_counts
 from .exports import exported_messages, publish_exported
 from .messages import JSON_DECODE_SQL
@@ -147,6 +148,16 @@ def stream_live_marts(spark: SparkSession, folder: str) -> DataFrame:
     return read_marts(spark, f"{run}/marts")
 
 
+def stream_silent_stores(spark: SparkSession, folder: str) -> DataFrame:
+    """Stores whose sales stopped arriving for over an hour; a silence that still lasts has no end."""
+    run = _new_run(spark, "stream_silent_stores")
+    report = SilenceReport(spark, f"{run}/report")
+    for part in segment_ranges(read_table(spark, folder, "sale_messages"), SEGMENTS):
+        publish(part, f"{run}/topic", "msg_offset")
+        report.update(f"{run}/topic", f"{run}/checkpoint")
+    return report.read()
+
+
 _STOPPED = "stopped in the middle of micro-batch"
 
 
@@ -247,3 +258,11 @@ STREAM_LIVE_MARTS_SQL = (
         for mart, member in _MEMBER_COLUMNS.items()
     )
 )
+
+# Times between one sale of a store and its next, each sale at the time it was first sent.
+STREAM_SILENT_STORES_SQL = (
+    f"{_DECODED}, s AS (SELECT d.store_email, min(CAST(m.published_at AS TIMESTAMP)) AS t FROM d JOIN sale_messages m USING (msg_offset) "
+    "WHERE d.store_email <> '' GROUP BY d.store_email, m.value), "
+    "g AS (SELECT store_email, t AS silent_from, lead(t) OVER (PARTITION BY store_email ORDER BY t) AS silent_until FROM s) "
+    "SELECT * FROM g WHERE coalesce(silent_until, (SELECT max(t) FROM s)) - silent_from > INTERVAL 1 HOUR"
+)

@@ -8,6 +8,7 @@ from stellate.plans import stream
 from stellate.sources.tables import read_table
 from stellate.streaming.fanout import FanoutSink, read_sink, run_fanout
 from stellate.streaming.live_marts import read_marts, update_marts
+from stellate.streaming.silences import SilenceReport
 
 from .conftest import tables_folder
 
@@ -66,3 +67,27 @@ def test_second_run_adds_only_what_is_new(spark):
         assert r.run_no < 3 or r.rows_added == 0
     exported = {r.table_name: r.row_count for r in stream.stream_build_exports(spark, tables_folder("odd")).collect()}
     assert count[2, "raw_fact_sales"] - count[1, "raw_fact_sales"] == exported["raw_fact_sales"]
+
+
+def test_silences_are_reported_while_they_last(spark, tmp_path):
+    # Made-up messages: minute of sending, store, and a number that tells sales apart.
+    def send(name, batches):
+        report, seen = SilenceReport(spark, str(tmp_path / name / "report")), []
+        for k, batch in enumerate(batches):
+            rows = [(k * 100 + i, float(minute), f'{{"store_email": "{store}", "sale_quantity": "{n}"}}') for i, (minute, store, n) in enumerate(batch)]
+            sent = spark.createDataFrame(rows, "msg_offset long, minute double, value string")
+            sent.select("msg_offset", F.timestamp_micros((F.lit(1_700_000_000_000_000) + F.col("minute") * 60_000_000).cast("long")).alias("published_at"), "value").coalesce(1).write.mode("append").parquet(str(tmp_path / name / "topic"))
+            report.update(str(tmp_path / name / "topic"), str(tmp_path / name / "checkpoint"))
+            minutes = [F.round((F.unix_micros(c) - 1_700_000_000_000_000) / 60_000_000, 3).alias(c) for c in ("silent_from", "silent_until")]
+            seen.append(sorted(map(tuple, report.read().select("store_email", *minutes).collect()), key=lambda r: r[:2]))
+        return seen
+
+    first = [(0, "a", 1), (0, "b", 2), (60, "a", 3), (90, "b", "no number"), (95, "", 4)]
+    then = [(120.001, "a", 5), (3000, "b", 6)]
+    last = [(3100, "a", 1), (3030, "a", 7), (4000, "b", 6)]
+    steps = send("ordered", [first, then, last])
+    assert steps[0] == []
+    assert steps[1] == [("a", 60, 120.001), ("a", 120.001, None), ("b", 0, 3000)]
+    assert steps[2] == [("a", 60, 120.001), ("a", 120.001, 3030), ("b", 0, 3000)]
+    # The later copies come first, and then lose their days to the earlier ones.
+    assert send("reversed", [last, then, [], first])[-1] == steps[2]
