@@ -308,3 +308,57 @@ def test_short_names_and_other_common_licenses(spark):
         "Send it in CC by mail": "", "Pictures from Creative Commons by default": "", "the public license of a boost": "",
     }
     assert [labels for labels, _ in _labels(spark, list(notices))] == list(notices.values())
+
+
+def test_license_texts_without_their_opening(spark):
+    paragraphs = {
+        """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+        IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+        FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE
+        WRITERS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER
+        LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM,
+        OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS.""": "mit",
+        """ 1. Redistributions of source code must retain the copyright notice above,
+            this list of conditions and the following disclaimer.""": "bsd",
+        "Software distributed under the License is distributed on time, without warranties of any kind.": "",
+    }
+    assert [labels for labels, _ in _labels(spark, list(paragraphs))] == list(paragraphs.values())
+
+
+def test_notices_equal_a_comparison_of_all_stretches(spark):
+    pick = random.Random(12)
+    vocabulary = [f"w{k}" for k in range(30)]
+    templates = [(f"t{k}", " ".join(pick.choices(vocabulary, k=n))) for k, n in enumerate((1, 4, 12, 25, 60))]
+    texts = ["", "w1"]
+    for _ in range(60):
+        words = pick.choices(vocabulary, k=pick.randint(0, 30))
+        for _, template in pick.sample(templates, 2):
+            notice = template.split()
+            for _ in range(pick.randint(0, len(notice) // 8 + 1)):
+                at = pick.randrange(len(notice))
+                notice[at : at + pick.randint(0, 1)] = pick.choices(vocabulary, k=pick.randint(0, 1))
+                notice = notice or ["w0"]
+            words += notice + pick.choices(vocabulary, k=pick.randint(0, 5))
+        texts.append(" ".join(words))
+
+    def common(a, b):
+        row = [0] * (len(b) + 1)
+        for x in a:
+            before = row[:]
+            for k, y in enumerate(b, 1):
+                row[k] = before[k - 1] + 1 if x == y else max(row[k - 1], before[k])
+        return row[-1]
+
+    expected = []
+    for text in texts:
+        words, found = text.split(), {}
+        for label, template in templates:
+            wanted = template.split()
+            most = max((common(words[k : k + len(wanted) + len(wanted) // 8], wanted) for k in range(len(words))), default=0)
+            if most >= 0.9 * len(wanted):
+                found[label] = most / len(wanted)
+        expected.append((",".join(sorted(found)), round(max(found.values(), default=0), 9)))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    result = licenses.license_notices(docs, licenses.word_order(docs, templates), {"no such phrase": "none"}, templates).orderBy("doc_id").collect()
+    assert [(r.labels, round(r.score, 9)) for r in result] == expected
+    assert sum("t4" in labels for labels, _ in expected) > 3
