@@ -12,6 +12,7 @@ from .conftest import tables_folder
 JOBS_WITH_TABLES = [
     "conform_mart_types",
     "dim_date",
+    "customer_retention",
 ]
 
 
