@@ -13,6 +13,7 @@ JOBS_WITH_TABLES = [
     "conform_mart_types",
     "dim_date",
     "customer_retention",
+    "csv_load",
 ]
 
 
