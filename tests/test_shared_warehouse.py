@@ -14,6 +14,7 @@ JOBS_WITH_TABLES = [
     "dim_date",
     "customer_retention",
     "csv_load",
+    "customer_master",
 ]
 
 
