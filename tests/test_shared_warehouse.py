@@ -15,6 +15,7 @@ JOBS_WITH_TABLES = [
     "customer_retention",
     "csv_load",
     "customer_master",
+    "dim_overwrite_table",
 ]
 
 
