@@ -16,6 +16,7 @@ JOBS_WITH_TABLES = [
     "csv_load",
     "customer_master",
     "dim_overwrite_table",
+    "dim_customer",
 ]
 
 
