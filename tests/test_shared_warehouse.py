@@ -17,6 +17,7 @@ JOBS_WITH_TABLES = [
     "customer_master",
     "dim_overwrite_table",
     "dim_customer",
+    "customer_scores",
 ]
 
 
