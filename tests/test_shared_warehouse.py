@@ -18,6 +18,7 @@ JOBS_WITH_TABLES = [
     "dim_overwrite_table",
     "dim_customer",
     "customer_scores",
+    "demand_forecast",
 ]
 
 
