@@ -19,6 +19,7 @@ JOBS_WITH_TABLES = [
     "dim_customer",
     "customer_scores",
     "demand_forecast",
+    "dim_product",
 ]
 
 
