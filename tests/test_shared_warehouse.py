@@ -20,6 +20,7 @@ JOBS_WITH_TABLES = [
     "customer_scores",
     "demand_forecast",
     "dim_product",
+    "dim_product_catalog",
 ]
 
 
