@@ -21,6 +21,7 @@ JOBS_WITH_TABLES = [
     "demand_forecast",
     "dim_product",
     "dim_product_catalog",
+    "dim_sparse_keys",
 ]
 
 
