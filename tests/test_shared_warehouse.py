@@ -22,6 +22,7 @@ JOBS_WITH_TABLES = [
     "dim_product",
     "dim_product_catalog",
     "dim_sparse_keys",
+    "dim_seller",
 ]
 
 
