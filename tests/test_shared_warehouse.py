@@ -23,6 +23,7 @@ JOBS_WITH_TABLES = [
     "dim_product_catalog",
     "dim_sparse_keys",
     "dim_seller",
+    "export_repeats",
 ]
 
 
