@@ -24,6 +24,7 @@ JOBS_WITH_TABLES = [
     "dim_sparse_keys",
     "dim_seller",
     "export_repeats",
+    "dim_supplier",
 ]
 
 
