@@ -25,6 +25,7 @@ JOBS_WITH_TABLES = [
     "dim_seller",
     "export_repeats",
     "dim_supplier",
+    "dim_store",
 ]
 
 
