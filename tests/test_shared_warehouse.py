@@ -26,6 +26,7 @@ JOBS_WITH_TABLES = [
     "export_repeats",
     "dim_supplier",
     "dim_store",
+    "fact_enrich",
 ]
 
 
