@@ -27,6 +27,7 @@ JOBS_WITH_TABLES = [
     "dim_supplier",
     "dim_store",
     "fact_enrich",
+    "fact_join",
 ]
 
 
