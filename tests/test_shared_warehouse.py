@@ -29,6 +29,7 @@ JOBS_WITH_TABLES = [
     "fact_enrich",
     "fact_join",
     "foreign_key_check",
+    "fact_lookup",
 ]
 
 
