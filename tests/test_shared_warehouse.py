@@ -30,6 +30,7 @@ JOBS_WITH_TABLES = [
     "fact_join",
     "foreign_key_check",
     "fact_lookup",
+    "fact_lookup_exact",
 ]
 
 
