@@ -31,6 +31,7 @@ JOBS_WITH_TABLES = [
     "foreign_key_check",
     "fact_lookup",
     "fact_lookup_exact",
+    "fact_profile_compare",
 ]
 
 
