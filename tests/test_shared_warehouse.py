@@ -32,6 +32,7 @@ JOBS_WITH_TABLES = [
     "fact_lookup",
     "fact_lookup_exact",
     "fact_profile_compare",
+    "mart_append_table",
 ]
 
 
