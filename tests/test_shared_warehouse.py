@@ -33,6 +33,7 @@ JOBS_WITH_TABLES = [
     "fact_lookup_exact",
     "fact_profile_compare",
     "mart_append_table",
+    "json_decode",
 ]
 
 
