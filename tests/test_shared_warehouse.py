@@ -1,4 +1,4 @@
-"""On a cluster, jobs keep their tables in Spark's own warehouse folder when no other is set."""
+"""On a cluster, jobs keep their tables in a folder that Spark's own settings share when no other is set."""
 
 from __future__ import annotations
 
@@ -36,18 +36,47 @@ JOBS_WITH_TABLES = [
     "json_decode",
 ]
 
+JOBS_BESIDE_CHECKPOINTS = [
+    "customer_retention",
+]
 
-@pytest.fixture
-def warehouse(spark, tmp_path, monkeypatch):
-    """Lets the test session count as a cluster's whose only setting for tables is Spark's warehouse folder."""
-    settings = {session.WAREHOUSE_CONF: None, "spark.sql.warehouse.dir": str(tmp_path)}
+
+def count_as_cluster(spark, monkeypatch, settings):
+    """Lets the test session count as a cluster's with these settings for tables."""
+    settings = {session.WAREHOUSE_CONF: None} | settings
     get = spark.conf.get
     monkeypatch.setattr(session, "_is_local", lambda _: False)
     monkeypatch.setattr(spark.conf, "get", lambda key, *default: settings[key] if key in settings else get(key, *default))
+
+
+@pytest.fixture
+def warehouse(spark, tmp_path, monkeypatch):
+    """The only setting for tables is Spark's warehouse folder."""
+    count_as_cluster(spark, monkeypatch, {"spark.sql.warehouse.dir": str(tmp_path)})
     return tmp_path
 
 
+@pytest.fixture
+def checkpoints(spark, tmp_path, monkeypatch):
+    """Spark's warehouse folder is the default, which is not shared; the folder for checkpoints is."""
+    count_as_cluster(spark, monkeypatch, {"spark.sql.warehouse.dir": f"file:{tmp_path}/spark-warehouse", "spark.checkpoint.dir": f"{tmp_path}/shared"})
+    return tmp_path / "shared"
+
+
 @pytest.mark.parametrize("job", JOBS_WITH_TABLES)
 def test_job_writes_to_the_shared_warehouse(spark, warehouse, job):
     assert JOBS[job](spark, tables_folder("sf0.001")).count() > 0
     assert any((warehouse / "stellate" / job).rglob("*.parquet"))
+
+
+@pytest.mark.parametrize("job", JOBS_BESIDE_CHECKPOINTS)
+def test_job_writes_beside_the_shared_checkpoints(spark, checkpoints, job):
+    assert JOBS[job](spark, tables_folder("sf0.001")).count() > 0
+    assert any((checkpoints / "stellate" / job).rglob("*.parquet"))
+    assert not (checkpoints.parent / "spark-warehouse").exists()
+
+
+def test_tables_stay_in_one_folder_when_checkpoints_are_set_in_code():
+    context = type("Context", (), {"master": "yarn", "getCheckpointDir": staticmethod(lambda: "hdfs://shop/shared/0b6f")})
+    cluster = type("Session", (), {"conf": {"spark.sql.warehouse.dir": "file:/home/me/spark-warehouse"}, "sparkContext": context})
+    assert session.warehouse_root(cluster) == "hdfs://shop/shared/stellate"

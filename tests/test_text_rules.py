@@ -53,7 +53,7 @@ class _Cluster:
 
     def __init__(self, **settings):
         self.conf = settings
-        self.sparkContext = type("Context", (), {"master": "yarn"})
+        self.sparkContext = type("Context", (), {"master": "yarn", "getCheckpointDir": staticmethod(lambda: None)})
 
 
 def test_cluster_needs_a_shared_warehouse():
