@@ -38,6 +38,7 @@ JOBS_WITH_TABLES = [
 
 JOBS_BESIDE_CHECKPOINTS = [
     "customer_retention",
+    "csv_load",
 ]
 
 
