@@ -39,6 +39,7 @@ JOBS_WITH_TABLES = [
 JOBS_BESIDE_CHECKPOINTS = [
     "customer_retention",
     "csv_load",
+    "customer_master",
 ]
 
 
