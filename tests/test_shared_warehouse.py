@@ -40,6 +40,7 @@ JOBS_BESIDE_CHECKPOINTS = [
     "customer_retention",
     "csv_load",
     "customer_master",
+    "dim_date",
 ]
 
 
