@@ -42,6 +42,7 @@ JOBS_BESIDE_CHECKPOINTS = [
     "customer_master",
     "dim_date",
     "dim_overwrite_table",
+    "dim_customer",
 ]
 
 
