@@ -43,6 +43,7 @@ JOBS_BESIDE_CHECKPOINTS = [
     "dim_date",
     "dim_overwrite_table",
     "dim_customer",
+    "customer_scores",
 ]
 
 
