@@ -44,6 +44,7 @@ JOBS_BESIDE_CHECKPOINTS = [
     "dim_overwrite_table",
     "dim_customer",
     "customer_scores",
+    "demand_forecast",
 ]
 
 
