@@ -45,6 +45,7 @@ JOBS_BESIDE_CHECKPOINTS = [
     "dim_customer",
     "customer_scores",
     "demand_forecast",
+    "dim_product",
 ]
 
 
