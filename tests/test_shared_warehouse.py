@@ -47,6 +47,7 @@ JOBS_BESIDE_CHECKPOINTS = [
     "demand_forecast",
     "dim_product",
     "dim_product_catalog",
+    "dim_sparse_keys",
 ]
 
 
