@@ -48,6 +48,7 @@ JOBS_BESIDE_CHECKPOINTS = [
     "dim_product",
     "dim_product_catalog",
     "dim_sparse_keys",
+    "dim_seller",
 ]
 
 
