@@ -49,6 +49,7 @@ JOBS_BESIDE_CHECKPOINTS = [
     "dim_product_catalog",
     "dim_sparse_keys",
     "dim_seller",
+    "export_repeats",
 ]
 
 
