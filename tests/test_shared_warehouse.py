@@ -50,6 +50,7 @@ JOBS_BESIDE_CHECKPOINTS = [
     "dim_sparse_keys",
     "dim_seller",
     "export_repeats",
+    "dim_supplier",
 ]
 
 
