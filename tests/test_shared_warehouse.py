@@ -51,6 +51,7 @@ JOBS_BESIDE_CHECKPOINTS = [
     "dim_seller",
     "export_repeats",
     "dim_supplier",
+    "dim_store",
 ]
 
 
