@@ -52,6 +52,7 @@ JOBS_BESIDE_CHECKPOINTS = [
     "export_repeats",
     "dim_supplier",
     "dim_store",
+    "fact_enrich",
 ]
 
 
