@@ -53,6 +53,7 @@ JOBS_BESIDE_CHECKPOINTS = [
     "dim_supplier",
     "dim_store",
     "fact_enrich",
+    "fact_join",
 ]
 
 
