@@ -55,6 +55,7 @@ JOBS_BESIDE_CHECKPOINTS = [
     "fact_enrich",
     "fact_join",
     "foreign_key_check",
+    "fact_lookup",
 ]
 
 
