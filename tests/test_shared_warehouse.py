@@ -59,6 +59,7 @@ JOBS_BESIDE_CHECKPOINTS = [
     "fact_lookup_exact",
     "fact_profile_compare",
     "mart_append_table",
+    "json_decode",
 ]
 
 
