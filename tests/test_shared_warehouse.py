@@ -65,6 +65,7 @@ JOBS_BESIDE_CHECKPOINTS = [
 JOBS_IN_A_READ_ONLY_FOLDER = [
     "csv_load",
     "customer_master",
+    "dim_date",
 ]
 
 
