@@ -67,6 +67,7 @@ JOBS_IN_A_READ_ONLY_FOLDER = [
     "customer_master",
     "dim_date",
     "dim_overwrite_table",
+    "dim_customer",
 ]
 
 
