@@ -68,6 +68,7 @@ JOBS_IN_A_READ_ONLY_FOLDER = [
     "dim_date",
     "dim_overwrite_table",
     "dim_customer",
+    "customer_scores",
 ]
 
 
