@@ -69,6 +69,7 @@ JOBS_IN_A_READ_ONLY_FOLDER = [
     "dim_overwrite_table",
     "dim_customer",
     "customer_scores",
+    "demand_forecast",
 ]
 
 
