@@ -70,6 +70,7 @@ JOBS_IN_A_READ_ONLY_FOLDER = [
     "dim_customer",
     "customer_scores",
     "demand_forecast",
+    "dim_product",
 ]
 
 
