@@ -72,6 +72,7 @@ JOBS_IN_A_READ_ONLY_FOLDER = [
     "demand_forecast",
     "dim_product",
     "dim_product_catalog",
+    "dim_sparse_keys",
 ]
 
 
