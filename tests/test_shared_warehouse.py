@@ -73,6 +73,7 @@ JOBS_IN_A_READ_ONLY_FOLDER = [
     "dim_product",
     "dim_product_catalog",
     "dim_sparse_keys",
+    "dim_seller",
 ]
 
 
