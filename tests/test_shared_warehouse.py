@@ -74,6 +74,7 @@ JOBS_IN_A_READ_ONLY_FOLDER = [
     "dim_product_catalog",
     "dim_sparse_keys",
     "dim_seller",
+    "export_repeats",
 ]
 
 
