@@ -75,6 +75,7 @@ JOBS_IN_A_READ_ONLY_FOLDER = [
     "dim_sparse_keys",
     "dim_seller",
     "export_repeats",
+    "dim_supplier",
 ]
 
 
