@@ -76,6 +76,7 @@ JOBS_IN_A_READ_ONLY_FOLDER = [
     "dim_seller",
     "export_repeats",
     "dim_supplier",
+    "dim_store",
 ]
 
 
