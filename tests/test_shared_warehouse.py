@@ -77,6 +77,7 @@ JOBS_IN_A_READ_ONLY_FOLDER = [
     "export_repeats",
     "dim_supplier",
     "dim_store",
+    "fact_enrich",
 ]
 
 
