@@ -78,6 +78,7 @@ JOBS_IN_A_READ_ONLY_FOLDER = [
     "dim_supplier",
     "dim_store",
     "fact_enrich",
+    "fact_join",
 ]
 
 
