@@ -80,6 +80,7 @@ JOBS_IN_A_READ_ONLY_FOLDER = [
     "fact_enrich",
     "fact_join",
     "foreign_key_check",
+    "fact_lookup",
 ]
 
 
