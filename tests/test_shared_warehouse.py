@@ -84,6 +84,7 @@ JOBS_IN_A_READ_ONLY_FOLDER = [
     "fact_lookup_exact",
     "fact_profile_compare",
     "mart_append_table",
+    "json_decode",
 ]
 
 
