stream_second_run: parse each message once when finding first emails

Symptom: Finding the first message of each email took most of a micro-batch's time, far longer than decoding the whole messages for the tables.
Evidence: The filter on the reject reason was moved below the decoding, so it parsed a message's JSON again for each field it tests: 13 s of task time for 9,690 messages.
Fix: Emails of rejected messages are now set to null after the decoding instead of filtering the messages, so each message is parsed once there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3740 -> 2132 s, shuffle 6.01 -> 3.89 GB, spill 0.00 -> 0.00 GB, read 14.48 -> 10.85 GB, longest task 77 -> 46 s, peak JVM execution memory of a task 271 -> 271 MB; at 6 GB of input CPU 14998 -> 7712 s, shuffle 35.96 -> 23.18 GB, spill 0.00 -> 0.00 GB, read 86.89 -> 64.75 GB, longest task 168 -> 174 s, peak JVM execution memory of a task 271 -> 271 MB; with hot keys, at 1 GB of input CPU 3593 -> 2025 s, shuffle 6.01 -> 3.89 GB, spill 0.00 -> 0.00 GB, read 14.48 -> 10.85 GB, longest task 74 -> 49 s, peak JVM execution memory of a task 271 -> 271 MB.

@@ -137,9 +137,10 @@ def with_first_messages(messages: DataFrame) -> DataFrame:
     a streaming aggregation: tasks combine their own rows before any are exchanged.
     """
     guarded = [t for t in STREAM_TABLES if t.unique]
-    good = decode_batch(messages).where(F.col(REJECT_REASON).isNull())
-    emails = F.explode(F.array(*[F.struct(F.lit(t.name).alias(_FIRST), F.col(t.unique).alias("value")) for t in guarded]))
-    firsts = good.select("msg_offset", emails.alias("e")).where("e.value is not null").groupBy(f"e.{_FIRST}", "e.value").agg(F.min("msg_offset").alias("msg_offset"))
+    # A filter on the reason would be moved below the decoding, and parse every message again for each field it tests.
+    good = F.col(REJECT_REASON).isNull()
+    emails = F.explode(F.array(*[F.struct(F.lit(t.name).alias(_FIRST), F.when(good, F.col(t.unique)).alias("value")) for t in guarded]))
+    firsts = decode_batch(messages).select("msg_offset", emails.alias("e")).where("e.value is not null").groupBy(f"e.{_FIRST}", "e.value").agg(F.min("msg_offset").alias("msg_offset"))
     columns = ["msg_offset", "published_at", "value", _FIRST]
     return messages.withColumn(_FIRST, F.lit(None).cast("string")).select(columns).unionByName(
         firsts.withColumn("published_at", F.lit(None).cast("timestamp")).select(columns)

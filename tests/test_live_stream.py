@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from stellate.plans import stream
 from stellate.sources.tables import read_table
-from stellate.streaming.fanout import FanoutSink, read_sink, run_fanout
+from stellate.streaming.fanout import FanoutSink, read_sink, run_fanout, with_first_messages
 from stellate.streaming.live_marts import read_marts, update_marts
 from stellate.streaming.silences import SilenceReport
 
@@ -58,6 +58,30 @@ def test_late_segments_are_waited_for(spark, tmp_path):
     assert tables("late", [1, 3, 0, 2]) == tables("ordered", range(4))
 
 
+def sent(spark, values):
+    """``values`` as messages, with offsets from 1 on."""
+    rows = spark.createDataFrame(list(enumerate(values, 1)), "msg_offset long, value string")
+    return rows.select("msg_offset", F.lit(None).cast("timestamp").alias("published_at"), "value")
+
+
+def test_first_messages_of_emails_are_good_ones(spark):
+    # Made-up messages: one with a broken number, one without emails, one cut off and one missing.
+    values = [
+        '{"seller_email": "a@x", "sale_quantity": "many"}', '{"seller_email": "a@x", "store_email": "a@x"}',
+        '{"seller_email": "a@x", "store_email": ""}', '{"seller_email": null}', '{"seller_email": "b@x"', None,
+    ]
+    rows = with_first_messages(sent(spark, values)).collect()
+    assert sorted(r.msg_offset for r in rows if r._first_of is None) == [1, 2, 3, 4, 5, 6]
+    firsts = sorted((r._first_of, r.value, r.msg_offset) for r in rows if r._first_of)
+    assert firsts == [("dim_seller", "a@x", 2), ("dim_store", "", 3), ("dim_store", "a@x", 2)]
+
+
+def test_emails_are_taken_from_messages_parsed_once(spark):
+    plan = with_first_messages(sale_messages(spark))._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.splitlines() if line.lstrip(" :+-").startswith("Filter")]
+    assert filters and not any("from_json" in line for line in filters)
+
+
 def test_second_run_adds_only_what_is_new(spark):
     rows = stream.stream_second_run(spark, tables_folder("odd")).collect()
     assert len(rows) == 3 * len(stream.FANOUT_TABLES)
