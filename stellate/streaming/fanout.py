stream_star_fanout: match first emails once for all guarded tables

Symptom: Each micro-batch joined its whole messages again for every table with unique emails, once for kept and once for rejected rows.
Evidence: Six joins a batch, run again when the rows were sampled for numbering; they made most of the batch's shuffle.
Fix: One join by message offset marks what each table keeps before the decoded rows are cached; tables and rejects only filter them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2813 -> 1361 s, shuffle 3.31 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 8.08 -> 6.00 GB, longest task 30 -> 5 s, peak JVM execution memory of a task 202 -> 68 MB; at 6 GB of input CPU 8845 -> 2629 s, shuffle 19.76 -> 12.07 GB, spill 0.00 -> 0.00 GB, read 48.32 -> 35.51 GB, longest task 119 -> 10 s, peak JVM execution memory of a task 206 -> 206 MB; with hot keys, at 1 GB of input CPU 3006 -> 1048 s, shuffle 3.31 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 8.08 -> 6.00 GB, longest task 30 -> 4 s, peak JVM execution memory of a task 202 -> 68 MB.

@@ -172,6 +172,10 @@ def _complete_until(messages: DataFrame, last: int) -> int:
     return start - 1 + run.count()
 
 
+def _keeps(table: StreamTable) -> str:
+    return f"_keep_{table.name}"
+
+
 class FanoutSink:
     """The ``foreachBatch`` function of the fan-out, writing under ``root``.
 
@@ -205,18 +209,21 @@ class FanoutSink:
                 raise
             return []
 
-    def _guard(self, good: DataFrame, table: StreamTable, firsts: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Split rows into kept and rejected by the unique email of ``table``.
+    def _guard(self, decoded: DataFrame, firsts: DataFrame) -> DataFrame:
+        """``decoded`` and, for each table with a unique email, whether it keeps the row.
 
         A row is kept if it is the first message with its email, or has none. The first
-        messages are matched on (email, msg_offset), so a hot email stays spread.
+        messages of all tables are matched at once by msg_offset, so a hot email stays spread.
         """
-        email = table.unique
-        marks = firsts.where(F.col(_FIRST) == table.name).select(F.col("value").alias("_e"), F.col("msg_offset").alias("_first"), F.lit(True).alias("_keep"))
-        flagged = good.join(marks, (F.col(email) == F.col("_e")) & (F.col("msg_offset") == F.col("_first")), "left")
-        kept = flagged.where(F.col(email).isNull() | F.col("_keep").isNotNull())
-        rejected = flagged.where(F.col(email).isNotNull() & F.col("_keep").isNull())
-        return kept.drop("_e", "_first", "_keep"), rejected.drop("_e", "_first", "_keep")
+        guarded = [t for t in self.tables if t.unique]
+        # Messages that share an offset may be first with different emails.
+        emails = [F.collect_set(F.when(F.col(_FIRST) == t.name, F.col("value"))).alias(f"_new_{t.name}") for t in guarded]
+        marked = decoded.join(firsts.groupBy("msg_offset").agg(*emails), "msg_offset", "left")
+        kept = [
+            (F.col(t.unique).isNull() | F.coalesce(F.array_contains(f"_new_{t.name}", F.col(t.unique)), F.lit(False))).alias(_keeps(t))
+            for t in guarded
+        ]
+        return marked.select(*decoded.columns, *kept)
 
     def _follow_order(self, batch: DataFrame, batch_id: int) -> None:
         """Fail if the batch holds messages from before those already stored: their ids would be out of order."""
@@ -256,8 +263,10 @@ class FanoutSink:
         # The state store is read once; both kinds of rows are used several times.
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         rows = batch if self.gapless_from is None else self._release(batch, batch_id)
-        firsts = rows.where(F.col(_FIRST).isNotNull())
-        decoded = decode_batch(rows.where(F.col(_FIRST).isNull())).persist(StorageLevel.MEMORY_AND_DISK)
+        decoded = decode_batch(rows.where(F.col(_FIRST).isNull()))
+        if any(t.unique for t in self.tables):
+            decoded = self._guard(decoded, rows.where(F.col(_FIRST).isNotNull()))
+        decoded = decoded.persist(StorageLevel.MEMORY_AND_DISK)
         self._follow_order(decoded, batch_id)
         self._write(
             decoded.where(F.col(REJECT_REASON).isNotNull()).select("msg_offset", F.col(REJECT_REASON).alias("reason")),
@@ -265,13 +274,13 @@ class FanoutSink:
         )
         good = decoded.where(F.col(REJECT_REASON).isNull()).drop(REJECT_REASON)
         if self.keep_decoded:
-            self._write(good, DECODED, batch_id)
+            self._write(good.drop(*map(_keeps, self.tables)), DECODED, batch_id)
         if self.tables:
-            self._fan_out(spark, good, firsts, batch_id)
+            self._fan_out(spark, good, batch_id)
         decoded.unpersist()
         batch.unpersist()
 
-    def _fan_out(self, spark: SparkSession, good: DataFrame, firsts: DataFrame, batch_id: int) -> None:
+    def _fan_out(self, spark: SparkSession, good: DataFrame, batch_id: int) -> None:
         """Number and write every sink of one batch.
 
         The rows each sink keeps are tagged and numbered together by
@@ -279,13 +288,13 @@ class FanoutSink:
         rank within its tag plus what it kept in earlier batches.
         """
         parts, rejects = [], []
+        whole = good.drop(*map(_keeps, self.tables))
         if any(not t.unique for t in self.tables):
-            parts.append(good.withColumn("_tag", F.lit(_ALL_ROWS)))
+            parts.append(whole.withColumn("_tag", F.lit(_ALL_ROWS)))
         for table in self.tables:
             if table.unique:
-                kept, rejected = self._guard(good, table, firsts)
-                parts.append(kept.withColumn("_tag", F.lit(table.name)))
-                rejects.append(rejected.select(
+                parts.append(good.where(F.col(_keeps(table))).select(*whole.columns, F.lit(table.name).alias("_tag")))
+                rejects.append(good.where(~F.col(_keeps(table))).select(
                     F.lit(table.name).alias("table_name"), "msg_offset", F.col(table.unique).alias("email")
                 ))
         tagged = parts[0]

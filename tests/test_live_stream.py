@@ -82,6 +82,34 @@ def test_emails_are_taken_from_messages_parsed_once(spark):
     assert filters and not any("from_json" in line for line in filters)
 
 
+def test_guards_look_up_first_messages_once(spark, tmp_path, monkeypatch):
+    # Made-up messages: sellers that repeat, share an offset or have no email, and a broken number.
+    first = [(1, '{"seller_email": "a@x", "store_email": "s@x"}'), (2, '{"seller_email": "a@x"}'), (3, '{"seller_email": null, "store_email": "s@x"}')]
+    then = [
+        (4, '{"seller_email": "b@x", "sale_quantity": "many"}'), (5, '{"seller_email": "b@x"}'), (5, '{"seller_email": "a@x"}'),
+        (5, '{"seller_email": "c@x"}'), (6, '{"seller_email": "c@x"}'), (7, None), (8, '{"seller_email": ""}'),
+    ]
+    root, plans, write = str(tmp_path / "tables"), [], FanoutSink._write
+
+    def noted(self, df, table, batch_id):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        write(self, df, table, batch_id)
+
+    monkeypatch.setattr(FanoutSink, "_write", noted)
+    for batch in (first, then):
+        rows = spark.createDataFrame(batch, "msg_offset long, value string").withColumn("published_at", F.lit(None).cast("timestamp"))
+        rows.coalesce(1).write.mode("append").parquet(str(tmp_path / "topic"))
+        run_fanout(spark, str(tmp_path / "topic"), root, str(tmp_path / "checkpoint"), FanoutSink(root))
+    sellers = read_sink(spark, root, "dim_seller").orderBy("seller_id").collect()
+    assert [r.seller_id for r in sellers] == [1, 2, 3, 4, 5]
+    assert [r.seller_email for r in sellers[:2]] == ["a@x", None] and {r.seller_email for r in sellers[2:]} == {"b@x", "c@x", ""}
+    rejected = sorted(map(tuple, read_sink(spark, root, "unique_rejects").select("table_name", "msg_offset", "email").collect()))
+    assert rejected == [("dim_seller", 2, "a@x"), ("dim_seller", 5, "a@x"), ("dim_seller", 6, "c@x"), ("dim_store", 3, "s@x")]
+    # What is written comes from rows already marked, so no table joins them again.
+    outside_cache = [line for plan in plans for line in plan.split("InMemoryRelation")[0].splitlines()]
+    assert not any("Join" in line for line in outside_cache)
+
+
 def test_second_run_adds_only_what_is_new(spark):
     rows = stream.stream_second_run(spark, tables_folder("odd")).collect()
     assert len(rows) == 3 * len(stream.FANOUT_TABLES)
